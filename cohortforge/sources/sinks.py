@@ -27,11 +27,14 @@ _CSV_OPTIONS = {
 def write_by_day(df: DataFrame, path: str, day_column: str = "event_date", fmt: str = "parquet") -> None:
     """Replace the day partitions present in `df`; other days are untouched.
 
-    Each task writes its rows grouped by day, with no extra shuffle; a day's
-    rows are spread over many files rather than funnelled into one task.
+    A rebalance on the day clusters each day's rows into few tasks, so a
+    day is not scattered as one small file per task; adaptive execution
+    coalesces small days and splits a heavy day over several tasks by the
+    advisory partition size, so no day is funnelled into a single writer.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", day_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)
         .format(fmt)
