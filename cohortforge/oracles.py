@@ -6,14 +6,8 @@ next to the Spark job and compare the two results as multisets.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from cohortforge.operators import reference_sql
 
-_OPERATORS = Path(__file__).parent / "operators"
-
 
 def oracle_queries() -> dict[str, str]:
-    statements = dict(reference_sql.STATEMENTS)
-    statements["clean_sessions"] = (_OPERATORS / "clean_sessions.sql").read_text()
-    return statements
+    return dict(reference_sql.STATEMENTS)
