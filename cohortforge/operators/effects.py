@@ -107,12 +107,14 @@ def effect_ground_truth(plans: DataFrame) -> DataFrame:
     return latest.select("experiment_id", "effect_key", "_e.effect_type", "_e.effect_size", "_e.segment")
 
 
-def _targeted() -> Column:
-    in_segment = F.col("_e_col").isNull() | (_column_lookup(F.col("_e_col"), CLEAN_COLUMNS) == F.col("_e_val"))
+def _targeted(segment_columns=CLEAN_COLUMNS) -> Column:
+    candidates = [c for c in CLEAN_COLUMNS if c in set(segment_columns)]
+    value = _column_lookup(F.col("_e_col"), candidates) if candidates else F.lit(None).cast("string")
+    in_segment = F.col("_e_col").isNull() | (value == F.col("_e_val"))
     return F.coalesce((F.col("variant") == TREATMENT) & F.col("_e_metric").isNotNull() & in_segment, F.lit(False))
 
 
-def _attach_step(df: DataFrame, step_plan: DataFrame) -> DataFrame:
+def _attach_step(df: DataFrame, step_plan: DataFrame, segment_columns=CLEAN_COLUMNS) -> DataFrame:
     """Join one position's plan rows (at most one per experiment) to the sessions."""
     step = step_plan.select(
         "experiment_id",
@@ -122,7 +124,7 @@ def _attach_step(df: DataFrame, step_plan: DataFrame) -> DataFrame:
         F.col("segment_col").alias("_e_col"),
         F.col("segment_value").alias("_e_val"),
     )
-    return df.join(F.broadcast(step), "experiment_id", "left").withColumn("_target", _targeted())
+    return df.join(F.broadcast(step), "experiment_id", "left").withColumn("_target", _targeted(segment_columns))
 
 
 def segment_targeting(assigned: DataFrame, plans: DataFrame) -> DataFrame:
@@ -235,13 +237,17 @@ def _conversion_step(df: DataFrame, position: int, seed: int) -> DataFrame:
     return kept.unionByName(flipped).drop("_flip")
 
 
-def _continuous_step(df: DataFrame, position: int, seed: int) -> DataFrame:
-    z = standard_normal(seed, "noise", *_row_key(position))
+def _continuous_step(df: DataFrame, position: int, seed: int, metrics=CONTINUOUS_METRICS) -> DataFrame:
+    """Scale or shift the step's metric in targeted rows; only the columns
+    named by this position's plan rows get an update expression."""
+    changed = [c for c in CONTINUOUS_METRICS if c in set(metrics) and c in df.columns]
+    if not changed:
+        return df
+    df = df.withColumn("_z", F.when(F.col("_target"), standard_normal(seed, "noise", *_row_key(position))))
+    z = F.col("_z")
     size = F.col("_e_size")
     updates = {}
-    for c in CONTINUOUS_METRICS:
-        if c not in df.columns:
-            continue
+    for c in changed:
         x = F.col(c)
         xd = x.cast("double")
         scaled = F.greatest(xd * size * (F.lit(1.0) + F.lit(MULTIPLICATIVE_NOISE) * z), F.lit(0.0))
@@ -252,7 +258,7 @@ def _continuous_step(df: DataFrame, position: int, seed: int) -> DataFrame:
         dtype = df.schema[c].dataType
         new = F.when(x.isNotNull(), new.cast(dtype))
         updates[c] = F.when(F.col("_target") & (F.col("_e_metric") == c), new).otherwise(x)
-    return df.withColumns(updates)
+    return df.withColumns(updates).drop("_z")
 
 
 def apply_effect_steps(
@@ -261,20 +267,22 @@ def apply_effect_steps(
     """Apply `plan` rows (already validated) to `assigned` in `effect_order`.
 
     The positions, and which of them hold a conversion effect, are read from
-    the plan table on the driver; the plan is configuration, a handful of
-    rows per experiment.
+    the plan table on the driver (the plan is configuration, a handful of
+    rows per experiment), so each step only builds expressions for the
+    metrics and segment columns it names.
     """
     positions = plan.groupBy("effect_order").agg(
-        F.max((F.col("metric") == CONVERSION_METRIC).cast("int")).alias("_conv")
+        F.collect_set("metric").alias("_metrics"), F.collect_set("segment_col").alias("_segments")
     ).orderBy("effect_order").collect()
     df = assigned
     for row in positions:
         k = int(row["effect_order"])
-        df = _attach_step(df, plan.where(F.col("effect_order") == k))
-        if row["_conv"]:
-            df = checkpointed(_continuous_step(_conversion_step(df, k, seed), k, seed))
+        metrics = list(row["_metrics"])
+        df = _attach_step(df, plan.where(F.col("effect_order") == k), list(row["_segments"]))
+        if CONVERSION_METRIC in metrics:
+            df = checkpointed(_continuous_step(_conversion_step(df, k, seed), k, seed, metrics))
         else:
-            df = _continuous_step(df, k, seed)
+            df = _continuous_step(df, k, seed, metrics)
         df = df.drop("_target", *_EFFECT_FIELDS)
     if recompute_flags:
         df = df.withColumns(
