@@ -53,21 +53,31 @@ def require_experiment(configs: DataFrame, experiment_id: str) -> DataFrame:
 
 
 def window_calendar(sessions: DataFrame, configs: DataFrame) -> DataFrame:
-    """(day, experiment) pairs: each day present in the sessions that lies in
-    an experiment's window.
-
-    Bounds are inclusive and apply only when given; a given bound excludes
-    sessions without a date, which therefore only belong to experiments with
-    no bounds at all.  Its size is at most days x experiments, independent
-    of the number of sessions, which is why it may be broadcast.
+    """(day, experiment) pairs: every day of each experiment's window that
+    lies within the span of the session dates.
+
+    Bounds are inclusive and apply only when given; an open bound stops at
+    the first or last session date.  A given bound excludes sessions without
+    a date, so those only belong to experiments with no bounds at all (a
+    null day in the calendar).  The calendar is built from the configuration
+    rows alone, so its size is at most experiments x days in the data span,
+    independent of the number of sessions; that bound is why it is
+    broadcast.  The span is read as two scalars from one aggregate.
     """
-    days = sessions.select(F.col("event_date").alias("_day")).distinct()
-    start, end, day = F.col("start_date"), F.col("end_date"), F.col("_day")
-    in_window = (day.isNull() & start.isNull() & end.isNull()) | (
-        day.isNotNull() & (start.isNull() | (day >= start)) & (end.isNull() | (day <= end))
-    )
+    lo, hi = sessions.agg(F.min("event_date"), F.max("event_date")).first()
+    start, end = F.col("start_date"), F.col("end_date")
     fields = configs.select("experiment_id", "start_date", "end_date", *_CONFIG_FIELDS)
-    return days.join(F.broadcast(fields), in_window).drop("start_date", "end_date")
+    if lo is None:
+        dated = fields.limit(0).select("experiment_id", *_CONFIG_FIELDS, F.lit(None).cast("date").alias("_day"))
+    else:
+        first = F.greatest(F.coalesce(start, F.lit(lo)), F.lit(lo))
+        last = F.least(F.coalesce(end, F.lit(hi)), F.lit(hi))
+        days = F.when(first <= last, F.sequence(first, last))
+        dated = fields.select("experiment_id", *_CONFIG_FIELDS, F.explode(days).alias("_day"))
+    undated = fields.where(start.isNull() & end.isNull()).select(
+        "experiment_id", *_CONFIG_FIELDS, F.lit(None).cast("date").alias("_day")
+    )
+    return dated.unionByName(undated)
 
 
 def sessions_in_window(sessions: DataFrame, configs: DataFrame) -> DataFrame:
@@ -79,15 +89,16 @@ def sessions_in_window(sessions: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def _column_lookup(name: Column, candidates) -> Column:
-    """The row's value, as text, of the column whose name is in `name`."""
-    expr = None
+    """The row's value, as text, of the column whose name is in `name`
+    (null for a name that is not a candidate)."""
+    expr = F.lit(None).cast("string")
     for c in candidates:
         branch = F.col(c).cast("string")
-        expr = F.when(name == c, branch) if expr is None else expr.when(name == c, branch)
+        expr = F.when(name == c, branch).otherwise(expr)
     return expr
 
 
-def user_strata(windowed: DataFrame, candidates=CLEAN_COLUMNS, use_strata: bool = True) -> DataFrame:
+def user_strata(windowed: DataFrame, candidates=None, use_strata: bool = True) -> DataFrame:
     """One row per (experiment, non-null user) with in-window session count,
     the dominant value of each stratification column and the stratum label.
 
@@ -96,6 +107,8 @@ def user_strata(windowed: DataFrame, candidates=CLEAN_COLUMNS, use_strata: bool
     all are null.  Value counts are aggregated per (experiment, user,
     column, value) first, so even the busiest user is combined map-side.
     """
+    if candidates is None:
+        candidates = [c for c in CLEAN_COLUMNS if c in windowed.columns]
     strata = F.col("stratify_by") if use_strata else F.array().cast("array<string>")
     entries = F.transform(
         strata,
@@ -204,7 +217,7 @@ def assigned_sessions(sessions: DataFrame, configs: DataFrame, stratified: bool
     users = user_strata(windowed, use_strata=stratified is not False)
     assignments = assign_variants(users, valid)
     labelled = attach_variants(windowed, assignments)
-    return labelled.select(*CLEAN_COLUMNS, "variant", "experiment_id", "experiment_name")
+    return labelled.select(*sessions.columns, "variant", "experiment_id", "experiment_name")
 
 
 def assignment_summary(assigned: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def effect_ground_truth(plans: DataFrame) -> DataFrame:
 
 def _targeted(segment_columns=CLEAN_COLUMNS) -> Column:
     candidates = [c for c in CLEAN_COLUMNS if c in set(segment_columns)]
-    value = _column_lookup(F.col("_e_col"), candidates) if candidates else F.lit(None).cast("string")
+    value = _column_lookup(F.col("_e_col"), candidates)
     in_segment = F.col("_e_col").isNull() | (value == F.col("_e_val"))
     return F.coalesce((F.col("variant") == TREATMENT) & F.col("_e_metric").isNotNull() & in_segment, F.lit(False))
 
@@ -124,7 +124,8 @@ def _attach_step(df: DataFrame, step_plan: DataFrame, segment_columns=CLEAN_COLU
         F.col("segment_col").alias("_e_col"),
         F.col("segment_value").alias("_e_val"),
     )
-    return df.join(F.broadcast(step), "experiment_id", "left").withColumn("_target", _targeted(segment_columns))
+    present = [c for c in segment_columns if c in df.columns]
+    return df.join(F.broadcast(step), "experiment_id", "left").withColumn("_target", _targeted(present))
 
 
 def segment_targeting(assigned: DataFrame, plans: DataFrame) -> DataFrame:
@@ -137,7 +138,10 @@ def segment_targeting(assigned: DataFrame, plans: DataFrame) -> DataFrame:
         F.col("segment_value").alias("_e_val"),
     )
     joined = assigned.join(F.broadcast(rows), "experiment_id")
-    return joined.select("experiment_id", "effect_order", "user_pseudo_id", "session_id", _targeted().alias("targeted"))
+    present = [c for c in CLEAN_COLUMNS if c in assigned.columns]
+    return joined.select(
+        "experiment_id", "effect_order", "user_pseudo_id", "session_id", _targeted(present).alias("targeted")
+    )
 
 
 def _row_key(position: int) -> list[Column]:
