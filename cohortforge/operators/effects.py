@@ -279,6 +279,10 @@ def apply_effect_steps(
         F.collect_set("metric").alias("_metrics"), F.collect_set("segment_col").alias("_segments")
     ).orderBy("effect_order").collect()
     df = assigned
+    if any(CONVERSION_METRIC in row["_metrics"] for row in positions):
+        # A conversion step reads its input for the quota, the candidates and
+        # the output; materialise the input once instead of recomputing it.
+        df = checkpointed(df)
     for row in positions:
         k = int(row["effect_order"])
         metrics = list(row["_metrics"])
