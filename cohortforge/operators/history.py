@@ -55,11 +55,12 @@ def _earlier_rows(spec):
 
 def add_user_history(sessions: DataFrame) -> DataFrame:
     """Add the five `prior_*` columns; rows without a user get null history
-    and a prior mean engagement of 0."""
-    known = sessions.where(F.col(USER).isNotNull())
-    anonymous = sessions.where(F.col(USER).isNull())
+    and a prior mean engagement of 0.
 
-    chunked = known.repartitionByRange(F.col(USER).asc(), *history_order()).withColumn(
+    Rows without a user go through the same checkpoint (spread over chunks by
+    start and session id), so the input is computed once.
+    """
+    chunked = sessions.repartitionByRange(F.col(USER).asc_nulls_first(), *history_order()).withColumn(
         "_chunk", F.spark_partition_id()
     )
     earlier = _earlier_rows(Window.partitionBy(USER, "_chunk").orderBy(*history_order()))
@@ -72,7 +73,9 @@ def add_user_history(sessions: DataFrame) -> DataFrame:
     running.append(F.count("engagement_score").over(earlier).alias("_h_eng_n"))
     local = checkpointed(chunked.select("*", *running))
 
-    edges = local.groupBy("_chunk").agg(F.min(USER).alias("_lo"), F.max(USER).alias("_hi"))
+    edges = local.where(F.col(USER).isNotNull()).groupBy("_chunk").agg(
+        F.min(USER).alias("_lo"), F.max(USER).alias("_hi")
+    )
     straddling = edges.select(F.explode(F.array("_lo", "_hi")).alias(USER)).distinct()
     totals = (
         local.join(F.broadcast(straddling), USER)
@@ -97,21 +100,15 @@ def add_user_history(sessions: DataFrame) -> DataFrame:
     def total(s: str):
         return F.coalesce(F.col(f"_h_{s}"), F.lit(0)) + F.coalesce(F.col(f"_o_{s}"), F.lit(0))
 
+    known = F.col(USER).isNotNull()
     eng_n = total("eng_n")
-    with_history = joined.select(
-        *sessions.columns,
-        total("n").cast("bigint").alias("prior_sessions"),
-        total("pv").cast("bigint").alias("prior_pageviews"),
-        total("rev").cast("double").alias("prior_revenue"),
-        total("tx").cast("bigint").alias("prior_transactions"),
-        F.when(eng_n > 0, total("eng").cast("double") / eng_n).otherwise(F.lit(0.0)).alias("prior_avg_engagement"),
-    )
-    no_history = anonymous.select(
+    return joined.select(
         *sessions.columns,
-        F.lit(None).cast("bigint").alias("prior_sessions"),
-        F.lit(None).cast("bigint").alias("prior_pageviews"),
-        F.lit(None).cast("double").alias("prior_revenue"),
-        F.lit(None).cast("bigint").alias("prior_transactions"),
-        F.lit(0.0).alias("prior_avg_engagement"),
+        F.when(known, total("n")).cast("bigint").alias("prior_sessions"),
+        F.when(known, total("pv")).cast("bigint").alias("prior_pageviews"),
+        F.when(known, total("rev")).cast("double").alias("prior_revenue"),
+        F.when(known, total("tx")).cast("bigint").alias("prior_transactions"),
+        F.when(known & (eng_n > 0), total("eng").cast("double") / eng_n).otherwise(F.lit(0.0)).alias(
+            "prior_avg_engagement"
+        ),
     )
-    return with_history.unionByName(no_history)
