@@ -27,9 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="cohortforge-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    # The setting is fixed once the session starts; the context's checkpoint
+    # folder is the one place that can still be chosen.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortforge-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
