@@ -38,11 +38,16 @@ def missing_to_null(c: Column | str) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
+# No missing-value token matches the number and day patterns below, so the
+# parsers test the pattern alone: one regular expression and one cast per
+# value, which keeps the generated code small and fast.
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Double from decimal or exponent text; null for junk, tokens and infinities."""
-    text = missing_to_null(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) != F.lit(float("inf")), value)
+    c = _as_column(c)
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def parse_count(c: Column | str) -> Column:
@@ -52,14 +57,14 @@ def parse_count(c: Column | str) -> Column:
 
 def parse_integer(c: Column | str) -> Column:
     """Long from plain integer text only ("12", "-3"); null otherwise."""
-    text = missing_to_null(c)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    c = _as_column(c)
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 
 
 def parse_day(c: Column | str) -> Column:
     """Date from exactly eight digits forming a valid yyyyMMdd day, else null."""
-    text = missing_to_null(c)
-    return F.when(text.rlike(DAY_PATTERN), F.try_to_date(text, "yyyyMMdd"))
+    c = _as_column(c)
+    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
 def strip_outer_space(c: Column | str) -> Column:

@@ -14,9 +14,11 @@ slices ("chunks").
    per-chunk totals form a table bounded by the partition count; a window
    over it gives each chunk's offset, which is broadcast and added back.
 
-Chunk ids come from the range partitioner and are pinned by a reliable
-checkpoint, so every branch that reads them sees the same ids, also after
-a task or executor is lost.
+Chunk ids come from the range partitioner and are pinned by writing the
+chunked running sums once as a table under the checkpoint folder, so every
+branch that reads them sees the same ids, also after a task or executor is
+lost.  (An eager `checkpoint()` would compute its input twice: once to
+count it and once to save it.)
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.runtime import checkpointed
+from cohortforge.runtime import scratch_path
 
 USER = "user_pseudo_id"
 HISTORY_COLUMNS = (
@@ -57,9 +59,10 @@ def add_user_history(sessions: DataFrame) -> DataFrame:
     """Add the five `prior_*` columns; rows without a user get null history
     and a prior mean engagement of 0.
 
-    Rows without a user go through the same checkpoint (spread over chunks by
-    start and session id), so the input is computed once.
+    Rows without a user go through the same written table (spread over
+    chunks by start and session id), so the input is computed once.
     """
+    spark = sessions.sparkSession
     chunked = sessions.repartitionByRange(F.col(USER).asc_nulls_first(), *history_order()).withColumn(
         "_chunk", F.spark_partition_id()
     )
@@ -71,7 +74,9 @@ def add_user_history(sessions: DataFrame) -> DataFrame:
         else:
             running.append(F.sum(measure).over(earlier).alias(name))
     running.append(F.count("engagement_score").over(earlier).alias("_h_eng_n"))
-    local = checkpointed(chunked.select("*", *running))
+    path = scratch_path(spark, "user_history_chunks")
+    chunked.select("*", *running).write.parquet(path)
+    local = spark.read.parquet(path)
 
     edges = local.where(F.col(USER).isNotNull()).groupBy("_chunk").agg(
         F.min(USER).alias("_lo"), F.max(USER).alias("_hi")
