@@ -19,8 +19,8 @@ plan rows (one per experiment, broadcast) to the sessions.
 
 All draws are keyed by (seed, experiment, position, user, session), so the
 result does not depend on partitioning.  Conversion steps read the table
-several times (quota, candidates, donors), so their output is checkpointed
-to keep the plan from growing with every step.
+several times (quota, candidates, donors), so their output is written once
+as a table to keep the plan from growing with every step.
 """
 
 from __future__ import annotations
@@ -216,7 +216,7 @@ def _conversion_step(df: DataFrame, position: int, seed: int) -> DataFrame:
             "transactions": F.when(F.col("_flip"), F.lit(1).cast("bigint")).otherwise(F.col("transactions")),
         }
     ).drop("_u", "_threshold")
-    flipped_state = checkpointed(flipped_state)
+    flipped_state = checkpointed(flipped_state, "conversion_flips")
 
     donors = flipped_state.where((F.col("converted") == 1) & (F.col("revenue") > 0)).select(
         "experiment_id",
@@ -282,13 +282,13 @@ def apply_effect_steps(
     if any(CONVERSION_METRIC in row["_metrics"] for row in positions):
         # A conversion step reads its input for the quota, the candidates and
         # the output; materialise the input once instead of recomputing it.
-        df = checkpointed(df)
+        df = checkpointed(df, "effect_input")
     for row in positions:
         k = int(row["effect_order"])
         metrics = list(row["_metrics"])
         df = _attach_step(df, plan.where(F.col("effect_order") == k), list(row["_segments"]))
         if CONVERSION_METRIC in metrics:
-            df = checkpointed(_continuous_step(_conversion_step(df, k, seed), k, seed, metrics))
+            df = checkpointed(_continuous_step(_conversion_step(df, k, seed), k, seed, metrics), "effect_step")
         else:
             df = _continuous_step(df, k, seed, metrics)
         df = df.drop("_target", *_EFFECT_FIELDS)

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.runtime import scratch_path
+from cohortforge.runtime import checkpointed
 
 USER = "user_pseudo_id"
 HISTORY_COLUMNS = (
@@ -62,7 +62,6 @@ def add_user_history(sessions: DataFrame) -> DataFrame:
     Rows without a user go through the same written table (spread over
     chunks by start and session id), so the input is computed once.
     """
-    spark = sessions.sparkSession
     chunked = sessions.repartitionByRange(F.col(USER).asc_nulls_first(), *history_order()).withColumn(
         "_chunk", F.spark_partition_id()
     )
@@ -74,9 +73,7 @@ def add_user_history(sessions: DataFrame) -> DataFrame:
         else:
             running.append(F.sum(measure).over(earlier).alias(name))
     running.append(F.count("engagement_score").over(earlier).alias("_h_eng_n"))
-    path = scratch_path(spark, "user_history_chunks")
-    chunked.select("*", *running).write.parquet(path)
-    local = spark.read.parquet(path)
+    local = checkpointed(chunked.select("*", *running), "user_history_chunks")
 
     edges = local.where(F.col(USER).isNotNull()).groupBy("_chunk").agg(
         F.min(USER).alias("_lo"), F.max(USER).alias("_hi")

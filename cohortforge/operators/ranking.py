@@ -71,7 +71,8 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: Sequence[float]) -
     """
     counted = values.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_c"))
     chunked = checkpointed(
-        counted.repartitionByRange(F.col(value_col)).withColumn("_chunk", F.spark_partition_id())
+        counted.repartitionByRange(F.col(value_col)).withColumn("_chunk", F.spark_partition_id()),
+        "quantile_chunks",
     )
     chunk_sizes = chunked.groupBy("_chunk").agg(F.sum("_c").alias("_chunk_n"))
     chunk_offsets = chunk_sizes.select(

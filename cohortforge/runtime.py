@@ -33,18 +33,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` usable, using the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run's intermediate table."""
     return f"{checkpoint_root(spark)}/{_PACKAGE_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df):
-    """Reliable, eager checkpoint: cuts lineage and pins nondeterministic columns."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df, name: str = "stage"):
+    """Write `df` once as a Parquet table in the shared folder and read it back.
+
+    Like a reliable checkpoint this cuts lineage, survives lost executors
+    and pins nondeterministic columns, but the input is computed once (an
+    eager `checkpoint()` computes it twice: to count it and to save it), the
+    copy is columnar and compressed, and later reads prune its columns.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
