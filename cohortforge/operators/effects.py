@@ -216,7 +216,8 @@ def _conversion_step(df: DataFrame, position: int, seed: int) -> DataFrame:
             "transactions": F.when(F.col("_flip"), F.lit(1).cast("bigint")).otherwise(F.col("transactions")),
         }
     ).drop("_u", "_threshold")
-    flipped_state = checkpointed(flipped_state, "conversion_flips")
+    # The step's input is a written table and every draw is a keyed hash, so
+    # the three reads below recompute the same flips without a copy.
 
     donors = flipped_state.where((F.col("converted") == 1) & (F.col("revenue") > 0)).select(
         "experiment_id",
