@@ -8,6 +8,7 @@ per-experiment partial sums cross the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,3 +136,85 @@ def single_metric(assigned: DataFrame, metric_name: str) -> DataFrame:
             raise ValueError(f"unknown metric: {metric_name}")
         table = metric_table(assigned, chosen, volatility=False)
     return table.select("experiment_id", *RESULT_COLUMNS)
+
+
+INTERVAL_COLUMNS = (
+    "metric_name",
+    "control_mean",
+    "treatment_mean",
+    "absolute_lift",
+    "std_error",
+    "ci_lower",
+    "ci_upper",
+    "z_stat",
+    "control_n",
+    "treatment_n",
+)
+
+
+def metric_intervals(
+    assigned: DataFrame,
+    metrics: Sequence[tuple[str, str, str]] = MEAN_METRICS,
+    confidence: float = 0.95,
+    group_cols: Sequence[str] = ("experiment_id",),
+) -> DataFrame:
+    """Normal-approximation confidence interval of each metric's absolute lift.
+
+    Per group and metric: the arm means (nulls skipped), the lift, its
+    standard error sqrt(s_c^2 / n_c + s_t^2 / n_t) from the sample variances,
+    the two-sided interval lift -/+ z * se at `confidence`, and the z
+    statistic lift / se.  `control_n` and `treatment_n` count the non-null
+    values behind each mean.  The error, interval and statistic are null when
+    an arm has fewer than two values; the statistic is also null when the
+    error is 0.  Everything comes from one aggregate of counts, means and
+    variances per arm, so only per-group partial sums cross the shuffle.
+    Values are rounded half to even to 6 decimals after computing.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError(f"confidence must be between 0 and 1, got {confidence}")
+    z = NormalDist().inv_cdf(0.5 + confidence / 2)
+    group_cols = list(group_cols)
+    ctrl, treat = _arm(CONTROL), _arm(TREATMENT)
+    aggs, entries = [], []
+    for i, (_, name, column) in enumerate(metrics):
+        c_val, t_val = F.when(ctrl, F.col(column)), F.when(treat, F.col(column))
+        aggs += [
+            F.avg(c_val).alias(f"_cm{i}"),
+            F.avg(t_val).alias(f"_tm{i}"),
+            F.var_samp(c_val).alias(f"_cv{i}"),
+            F.var_samp(t_val).alias(f"_tv{i}"),
+            F.count(c_val).alias(f"_cn{i}"),
+            F.count(t_val).alias(f"_tn{i}"),
+        ]
+        entries.append(
+            F.struct(
+                F.lit(i).alias("_order"),
+                F.lit(name).alias("metric_name"),
+                F.col(f"_cm{i}").cast("double").alias("control_mean"),
+                F.col(f"_tm{i}").cast("double").alias("treatment_mean"),
+                F.col(f"_cv{i}").alias("_cv"),
+                F.col(f"_tv{i}").alias("_tv"),
+                F.col(f"_cn{i}").alias("control_n"),
+                F.col(f"_tn{i}").alias("treatment_n"),
+            )
+        )
+    rows = assigned.groupBy(*group_cols).agg(*aggs).select(*group_cols, F.inline(F.array(*entries)))
+    lift = F.col("treatment_mean") - F.col("control_mean")
+    both = (F.col("control_n") >= 2) & (F.col("treatment_n") >= 2)
+    se = F.when(both, F.sqrt(F.col("_cv") / F.col("control_n") + F.col("_tv") / F.col("treatment_n")))
+    with_se = rows.select("*", lift.alias("_lift"), se.alias("_se"))
+    l, e = F.col("_lift"), F.col("_se")
+    return with_se.select(
+        *group_cols,
+        "metric_name",
+        F.bround("control_mean", ROUND_DIGITS).alias("control_mean"),
+        F.bround("treatment_mean", ROUND_DIGITS).alias("treatment_mean"),
+        F.bround(l, ROUND_DIGITS).alias("absolute_lift"),
+        F.bround(e, ROUND_DIGITS).alias("std_error"),
+        F.bround(l - F.lit(z) * e, ROUND_DIGITS).alias("ci_lower"),
+        F.bround(l + F.lit(z) * e, ROUND_DIGITS).alias("ci_upper"),
+        F.bround(F.when(e > 0, l / e), ROUND_DIGITS).alias("z_stat"),
+        F.col("control_n").cast("bigint").alias("control_n"),
+        F.col("treatment_n").cast("bigint").alias("treatment_n"),
+        "_order",
+    ).orderBy(*group_cols, "_order").drop("_order")

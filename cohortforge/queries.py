@@ -460,6 +460,14 @@ def revenue_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.single_metric(_assigned(spark, data_dir), "revenue_volatility")
 
 
+def metric_confidence_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Standard error, normal confidence interval and z statistic of each
+    scorecard mean's lift, per valid experiment."""
+    return met.metric_intervals(_assigned(spark, data_dir), confidence=confidence).select(
+        "experiment_id", *met.INTERVAL_COLUMNS
+    )
+
+
 # End to end
 
 

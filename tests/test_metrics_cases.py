@@ -56,3 +56,53 @@ def test_no_control_rows(spark):
 def test_session_depth_equals_avg_pageviews(spark):
     card = _by_name(metric_table(_sessions(spark, [0, 1], [2, 3]), MEAN_METRICS, volatility=False))
     assert card["session_depth"].treatment_mean == card["avg_pageviews"].treatment_mean
+
+
+def _interval_reference(control, treatment, z):
+    """Brute-force interval of one metric from plain Python lists (None skipped)."""
+    from statistics import fmean, variance
+
+    c = [v for v in control if v is not None]
+    t = [v for v in treatment if v is not None]
+    lift = fmean(t) - fmean(c)
+    if len(c) < 2 or len(t) < 2:
+        return lift, None, None, None, None
+    se = (variance(c) / len(c) + variance(t) / len(t)) ** 0.5
+    return lift, se, lift - z * se, lift + z * se, (lift / se if se > 0 else None)
+
+
+def _revenue_rows(spark, groups):
+    rows = [(exp, arm, v) for exp, arms in groups.items() for arm, values in arms.items() for v in values]
+    return spark.createDataFrame(rows, "experiment_id string, variant string, revenue double")
+
+
+def test_metric_intervals_match_brute_force(spark):
+    from statistics import NormalDist
+
+    from cohortforge.operators.metrics import metric_intervals
+
+    groups = {
+        "a": {"control": [0.0, 3.5, None, 7.25, 1.0], "treatment": [2.0, 9.0, 4.5, None, None, 11.0], "holdout": [50.0]},
+        "b": {"control": [5.0], "treatment": [1.0, 2.0]},  # one control value: no error
+        "c": {"control": [4.0, 4.0], "treatment": [4.0, 4.0, 4.0]},  # zero variance: no z statistic
+    }
+    metric = [("primary", "revenue_per_session", "revenue")]
+    got = {r.experiment_id: r for r in metric_intervals(_revenue_rows(spark, groups), metric, 0.9).collect()}
+    z = NormalDist().inv_cdf(0.95)
+    for exp, arms in groups.items():
+        want = _interval_reference(arms["control"], arms["treatment"], z)
+        row = got[exp]
+        assert (row.absolute_lift, row.std_error, row.ci_lower, row.ci_upper, row.z_stat) == pytest.approx(
+            want, abs=1e-6
+        )
+        assert row.control_n == sum(v is not None for v in arms["control"])
+        assert row.treatment_n == sum(v is not None for v in arms["treatment"])
+    with pytest.raises(ValueError):
+        metric_intervals(_revenue_rows(spark, groups), metric, 1.0)
+
+
+def test_metric_intervals_cover_every_mean_metric(spark):
+    from cohortforge.operators.metrics import metric_intervals
+
+    names = [r.metric_name for r in metric_intervals(_sessions(spark, [0, 0, 10, 30], [0, 10, 20, 60])).collect()]
+    assert names == [m[1] for m in MEAN_METRICS]
