@@ -51,11 +51,15 @@ def event_param_int(params: Column, key: str) -> Column:
     """`int_value` of the first parameter entry whose key is exactly `key`.
 
     Null when the list is null or empty, the key is absent or its value is
-    null; later entries with the same key are ignored.  `get` returns null
-    past the end instead of failing as `[0]` would under ANSI mode.
+    null; later entries with the same key are ignored.  The keys and integer
+    values are taken as two parallel arrays (`params.key`,
+    `params.value.int_value`), which nested-column pruning can push into the
+    Parquet scan; a lambda over whole entries would read every value type.
+    `get` returns null for the index -1 of an absent key instead of failing
+    under ANSI mode.
     """
-    matches = F.filter(params, lambda p: p["key"] == F.lit(key))
-    return F.get(matches, 0)["value"]["int_value"]
+    position = F.array_position(params["key"], F.lit(key))
+    return F.get(params["value"]["int_value"], (position - 1).cast("int"))
 
 
 def extract_event_param(events: DataFrame, key: str = SESSION_ID_PARAM) -> DataFrame:
