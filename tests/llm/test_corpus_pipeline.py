@@ -22,7 +22,7 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     item = prose(1, 20)
     texts = [prose(i, 120, ("en", "de")[i % 2]) for i in range(10, 50)]
     # The credential is made up for the test.
-    odd = [texts[3], texts[3].upper(), f"{prose(96, 60)} {item} {prose(97, 60)}", prose(98, 200) + " password=hunter2hunter2", None, "", "1 2 3"]
+    odd = [texts[3], texts[3].replace(" ", "  "), f"{prose(96, 60)} {item} {prose(97, 60)}", prose(98, 200) + " password=hunter2hunter2", None, "", "1 2 3"]
     langs = ["en", "de"] * 20 + ["de", "de"] + ["en"] * 5
     rows = [(i, t, langs[i], "s", len(t or ""), "extra") for i, t in enumerate(texts + odd)]
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, spans string"
