@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.llm import decontamination, language, packing, secrets, simhash, url_filter, vector_search
+from cohortforge.llm import (
+    decontamination,
+    language,
+    language_model,
+    packing,
+    passage_dedup,
+    secrets,
+    simhash,
+    substring_dedup,
+    url_filter,
+    vector_search,
+)
 
 #: Host and path rules of the URL filter.
 URL_RULES = (
@@ -111,3 +122,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Five best inner products for every vector whose id is divisible by 50."""
     vectors = read_table(spark, folder, "embeddings", "vec_id", "embedding")
     return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that the corpus has had before."""
+    found = substring_dedup.remove_repeated_bytes(read_table(spark, folder, "documents", "doc_id", "text"))
+    return found.drop("kept")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 50-word passages of documents with smaller ids."""
+    found = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents", "doc_id", "text"))
+    return found.drop("kept")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document; one fold of seven is held out from learning."""
+    held_out = F.coalesce(id_remainder("doc_id", 7) == 2, F.lit(False))
+    documents = read_table(spark, folder, "documents", "doc_id", "text").withColumn("held_out", held_out)
+    model = language_model.train_language_model(documents.where(~F.col("held_out")))
+    scored = language_model.score_texts(documents, model, keep=["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
