@@ -105,8 +105,8 @@ def phrases(units: np.ndarray, window: int, gram: int, within: bool):
             windows = runs.hashes(starts, starts + window)
             repeated = np.ones(len(starts), bool)
             repeated[np.unique(windows, return_index=True)[1]] = False
-            starts = starts[repeated]
-            extra = (starts << _SHIFT) | _KNOWN | 1
+            starts, number = _runs(starts[repeated])
+            extra = (starts << _SHIFT) | _KNOWN | number
             zeros = np.zeros(len(starts), np.uint64)
             # Known repeats need no partner: their own place keeps them apart.
             keys = np.concatenate([keys, _mixed(starts.astype(np.uint64) + np.uint64(1))])
@@ -114,6 +114,15 @@ def phrases(units: np.ndarray, window: int, gram: int, within: bool):
     return keys, content, spans
 
 
+def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and length of runs of neighbouring places, of at most `_COUNT` each."""
+    new = np.concatenate([[True], places[1:] != places[:-1] + 1])[: len(places)]
+    starts = np.flatnonzero(new)
+    within = np.arange(len(places)) - np.repeat(starts, np.diff(np.append(starts, len(places))))
+    starts = np.flatnonzero(within % _COUNT == 0)
+    return places[starts], np.diff(np.append(starts, len(places)))
+
+
 def _places(spans: np.ndarray) -> np.ndarray:
     """Every window start in the spans."""
     first, count = spans >> _SHIFT, spans & _COUNT

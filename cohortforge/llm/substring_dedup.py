@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortforge.llm.repeats import LAST_ID, covered, repeated_windows
 from cohortforge.llm.texts import utf8, with_results
 
-WINDOW, GRAM = 100, 16
+WINDOW, GRAM = 100, 48
 _BYTES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 
 
