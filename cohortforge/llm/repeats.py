@@ -108,8 +108,7 @@ def phrases(units: np.ndarray, window: int, gram: int, within: bool):
             starts, number = _runs(starts[repeated])
             extra = (starts << _SHIFT) | _KNOWN | number
             zeros = np.zeros(len(starts), np.uint64)
-            # Known repeats need no partner: their own place keeps them apart.
-            keys = np.concatenate([keys, _mixed(starts.astype(np.uint64) + np.uint64(1))])
+            keys = np.concatenate([keys, zeros])
             content, spans = np.concatenate([content, zeros]), np.concatenate([spans, extra])
     return keys, content, spans
 
@@ -123,6 +122,21 @@ def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places[starts], np.diff(np.append(starts, len(places)))
 
 
+def _settle(keys: np.ndarray, content: np.ndarray, spans: np.ndarray, docs: np.ndarray) -> None:
+    """Mark, in place, phrases that an earlier document of the same batch has as known repeats.
+
+    A common phrase so reaches the sort once a batch, not once a document.
+    Known repeats need no partner and are dealt out by document.
+    """
+    order = np.lexsort((docs, content, keys))
+    k, c, d = keys[order], content[order], docs[order]
+    new = np.concatenate([[True], (k[1:] != k[:-1]) | (c[1:] != c[:-1])])[: len(order)]
+    first = d[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else d
+    spans[order[d > first]] |= _KNOWN
+    known = (spans & _KNOWN) > 0
+    keys[known], content[known] = _mixed(docs[known].view(np.uint64)).view(np.int64), 0
+
+
 def _places(spans: np.ndarray) -> np.ndarray:
     """Every window start in the spans."""
     first, count = spans >> _SHIFT, spans & _COUNT
@@ -200,10 +214,12 @@ def repeated_windows(
     )
 
     def parse():
-        def run(column):
+        def run(column, docs):
             made = [phrases(u, window, gram, within) for u in units_of(column)]
-            offsets = pa.array(np.concatenate([[0], np.cumsum([len(m[0]) for m in made])]), pa.int32())
+            lengths = [len(m[0]) for m in made]
+            offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
             parts = [np.concatenate([m[i] for m in made]).astype(np.uint64).view(np.int64) for i in range(3)]
+            _settle(*parts, np.repeat(docs.to_numpy(), lengths))
             rows = pa.StructArray.from_arrays([pa.array(p) for p in parts], ["key", "content", "span"])
             return [pa.ListArray.from_arrays(offsets, rows)]
 
@@ -222,7 +238,7 @@ def repeated_windows(
         return run
 
     fields = "rows array<struct<key:bigint,content:bigint,span:bigint>>"
-    parsed = with_results(texts, ["text"], parse, fields, "parse", ["doc", "mark"])
+    parsed = with_results(texts, ["text", "doc"], parse, fields, "parse", ["doc", "mark"])
     parsed = _marked(parsed.select("doc", "mark", F.inline("parse.rows")))
     copies = checkpointed(_sorted_copies(parsed), "phrases")
     asked = texts.join(_by_text(copies.where("open")), ["doc", "mark"])
