@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>")
 
 # Plain decimal or exponent notation: "12", "-3.5", ".5", "1e3", "2.5E-2".
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DAY_PATTERN = r"^[0-9]{8}$"
+# `\z` is the very end of the text; `$` would let a final line break pass.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DAY_PATTERN = r"^[0-9]{8}\z"
 
 # Leading and trailing white space in the Unicode sense, tabs included.
 OUTER_SPACE_PATTERN = r"(?U)^\s+|\s+$"

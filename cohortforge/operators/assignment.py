@@ -53,31 +53,18 @@ def require_experiment(configs: DataFrame, experiment_id: str) -> DataFrame:
 
 
 def window_calendar(sessions: DataFrame, configs: DataFrame) -> DataFrame:
-    """(day, experiment) pairs: every day of each experiment's window that
-    lies within the span of the session dates.
-
-    Bounds are inclusive and apply only when given; an open bound stops at
-    the first or last session date.  A given bound excludes sessions without
-    a date, so those only belong to experiments with no bounds at all (a
-    null day in the calendar).  The calendar is built from the configuration
-    rows alone, so its size is at most experiments x days in the data span,
-    independent of the number of sessions; that bound is why it is
-    broadcast.  The span is read as two scalars from one aggregate.
+    """(day, experiment) pairs: the session dates that occur in each window.
+
+    Bounds are inclusive and apply only when given.  A given bound excludes
+    sessions without a date, so those only belong to experiments with no
+    bounds at all (a null day).  There is a row per date that occurs and
+    experiment, however far apart the dates are, so it can be broadcast.
     """
-    lo, hi = sessions.agg(F.min("event_date"), F.max("event_date")).first()
-    start, end = F.col("start_date"), F.col("end_date")
     fields = configs.select("experiment_id", "start_date", "end_date", *_CONFIG_FIELDS)
-    if lo is None:
-        dated = fields.limit(0).select("experiment_id", *_CONFIG_FIELDS, F.lit(None).cast("date").alias("_day"))
-    else:
-        first = F.greatest(F.coalesce(start, F.lit(lo)), F.lit(lo))
-        last = F.least(F.coalesce(end, F.lit(hi)), F.lit(hi))
-        days = F.when(first <= last, F.sequence(first, last))
-        dated = fields.select("experiment_id", *_CONFIG_FIELDS, F.explode(days).alias("_day"))
-    undated = fields.where(start.isNull() & end.isNull()).select(
-        "experiment_id", *_CONFIG_FIELDS, F.lit(None).cast("date").alias("_day")
-    )
-    return dated.unionByName(undated)
+    days = sessions.select(F.col("event_date").alias("_day")).distinct()
+    start, end, day = F.col("start_date"), F.col("end_date"), F.col("_day")
+    inside = (start.isNull() | (day >= start)) & (end.isNull() | (day <= end))
+    return days.join(F.broadcast(fields), inside).drop("start_date", "end_date")
 
 
 def sessions_in_window(sessions: DataFrame, configs: DataFrame) -> DataFrame:
@@ -98,64 +85,51 @@ def _column_lookup(name: Column, candidates) -> Column:
     return expr
 
 
+def strata_columns(configs: DataFrame, sessions: DataFrame) -> list[str]:
+    """Names that the experiments stratify on; an error names those `sessions` lacks."""
+    names = [r[0] for r in configs.select(F.explode("stratify_by")).distinct().orderBy("col").collect()]
+    unknown = [c for c in names if c not in sessions.columns]
+    if unknown:
+        raise ValueError(f"unknown stratification columns: {unknown}")
+    return names
+
+
 def user_strata(windowed: DataFrame, candidates=None, use_strata: bool = True) -> DataFrame:
     """One row per (experiment, non-null user) with in-window session count,
     the dominant value of each stratification column and the stratum label.
 
     A column's dominant value is its most frequent non-null value over the
     user's in-window sessions, the smallest text on ties, and 'unknown' when
-    all are null.  Value counts are aggregated per (experiment, user,
-    column, value) first, so even the busiest user is combined map-side.
+    all are null.  `candidates` lists the columns experiments may name (by
+    default the clean columns); no experiment names more than that.  Values are
+    counted, then the best one is taken, by aggregates that combine map-side.
     """
     if candidates is None:
         candidates = [c for c in CLEAN_COLUMNS if c in windowed.columns]
-    strata = F.col("stratify_by") if use_strata else F.array().cast("array<string>")
+    user = ["experiment_id", "user_pseudo_id"]
+    rows = windowed.where(F.col("user_pseudo_id").isNotNull())
+    sessions = rows.groupBy(*user).agg(F.count(F.lit(1)).alias("sessions"))
+    if not use_strata or not candidates:
+        none = F.array().cast("array<struct<pos:int,column_name:string,value:string>>")
+        return sessions.select(*user, "sessions", none.alias("dominant"), F.lit("").alias("stratum"))
     entries = F.transform(
-        strata,
+        "stratify_by",
         lambda c, i: F.struct(i.alias("pos"), c.alias("column_name"), _column_lookup(c, candidates).alias("value")),
     )
-    exploded = (
-        windowed.where(F.col("user_pseudo_id").isNotNull())
-        .select(
-            "experiment_id",
-            "user_pseudo_id",
-            F.greatest(F.size(strata), F.lit(1)).alias("_n_cols"),
-            F.explode_outer(entries).alias("_e"),
-        )
-        .select("experiment_id", "user_pseudo_id", "_n_cols", "_e.pos", "_e.column_name", "_e.value")
-    )
-    counts = exploded.groupBy("experiment_id", "user_pseudo_id", "_n_cols", "pos", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    per_user = counts.groupBy("experiment_id", "user_pseudo_id", "_n_cols").agg(
-        (F.sum("_c") / F.col("_n_cols")).cast("bigint").alias("sessions"),
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    F.col("pos"),
-                    F.col("value").isNull().alias("is_null"),
-                    (-F.col("_c")).alias("neg_count"),
-                    F.col("value"),
-                    F.col("column_name"),
-                )
-            )
-        ).alias("_ranked"),
-    )
-    firsts = F.filter(
-        F.col("_ranked"),
-        lambda e, i: e["pos"].isNotNull() & ((i == 0) | (F.get(F.col("_ranked"), i - 1)["pos"] != e["pos"])),
-    )
-    dominant = F.transform(
-        firsts,
-        lambda e: F.struct(
-            e["pos"].alias("pos"),
-            e["column_name"].alias("column_name"),
-            F.coalesce(e["value"], F.lit(UNKNOWN_STRATUM)).alias("value"),
-        ),
-    )
+    counts = (
+        rows.select(*user, F.inline_outer(entries))
+        .groupBy(*user, "pos", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    rank = F.struct(F.col("value").isNull().alias("is_null"), (-F.col("_c")).alias("neg_count"), "value")
+    best = counts.groupBy(*user, "pos", "column_name").agg(F.sum("_c").alias("sessions"), F.min(rank).alias("_best"))
+    chosen = F.struct("pos", "column_name", F.coalesce("_best.value", F.lit(UNKNOWN_STRATUM)).alias("value"))
+    places = [F.max(F.when(F.col("pos") == k, chosen)).alias(f"_p{k}") for k in range(len(candidates))]
+    # Every column of an experiment counts the same sessions.
+    per_user = best.groupBy(*user).agg(F.max("sessions").alias("sessions"), *places)
+    dominant = F.filter(F.array(*[f"_p{k}" for k in range(len(candidates))]), lambda e: e.isNotNull())
     return per_user.select(
-        "experiment_id",
-        "user_pseudo_id",
+        *user,
         "sessions",
         dominant.alias("dominant"),
         F.array_join(F.transform(dominant, lambda e: e["value"]), STRATUM_SEPARATOR).alias("stratum"),
@@ -195,8 +169,9 @@ def enrol(sessions: DataFrame, configs: DataFrame, stratified: bool | None = Non
     valid = valid_experiments(configs)
     if stratified is True:
         valid = valid.where(F.size("stratify_by") > 0)
+    columns = [] if stratified is False else strata_columns(valid, sessions)
     windowed = sessions_in_window(sessions, valid)
-    users = user_strata(windowed, use_strata=stratified is not False)
+    users = user_strata(windowed, columns, use_strata=stratified is not False)
     return assign_variants(users, valid).select("experiment_id", "user_pseudo_id", "stratum", "variant")
 
 
@@ -212,24 +187,23 @@ def attach_variants(windowed: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def assigned_sessions(sessions: DataFrame, configs: DataFrame, stratified: bool | None = None) -> DataFrame:
     """Clean sessions of every valid experiment, labelled with the user's arm."""
-    valid = valid_experiments(configs)
-    windowed = sessions_in_window(sessions, valid)
-    users = user_strata(windowed, use_strata=stratified is not False)
-    assignments = assign_variants(users, valid)
-    labelled = attach_variants(windowed, assignments)
+    windowed = sessions_in_window(sessions, valid_experiments(configs))
+    labelled = attach_variants(windowed, enrol(sessions, configs, stratified))
     return labelled.select(*sessions.columns, "variant", "experiment_id", "experiment_name")
 
 
-def assignment_summary(assigned: DataFrame) -> DataFrame:
+def assignment_summary(sessions: DataFrame, configs: DataFrame) -> DataFrame:
     """Users, sessions and date range per experiment and arm, plus a total row.
 
-    A user has one arm, so the total's distinct users is the sum over arms;
-    counting per (experiment, arm, user) first avoids a distinct aggregate.
+    Sessions are summed per user before the arms are joined, so a user with
+    many sessions is one row in the join.  A user has one arm, so the total's
+    distinct users is the sum over arms.
     """
-    per_user = assigned.groupBy("experiment_id", "variant", "user_pseudo_id").agg(
+    windowed = sessions_in_window(sessions, valid_experiments(configs))
+    per_user = windowed.groupBy("experiment_id", "user_pseudo_id").agg(
         F.count(F.lit(1)).alias("_s"), F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi")
     )
-    arms = per_user.groupBy("experiment_id", F.col("variant").alias("arm")).agg(
+    arms = attach_variants(per_user, enrol(sessions, configs)).groupBy("experiment_id", F.col("variant").alias("arm")).agg(
         F.count("user_pseudo_id").alias("users"),
         F.sum("_s").alias("sessions"),
         F.min("_lo").alias("_lo"),

@@ -78,6 +78,7 @@ CLEAN_SESSION_SCHEMA = T.StructType(
     ]
 )
 CLEAN_COLUMNS = tuple(CLEAN_SESSION_SCHEMA.fieldNames())
+HISTORY_COLUMNS = tuple(c for c in CLEAN_COLUMNS if c.startswith("prior_"))
 
 
 def require_columns(df: DataFrame, required=SESSION_COLUMNS) -> None:
@@ -141,7 +142,7 @@ def fill_missing_measures(raw: DataFrame) -> DataFrame:
     """Revenue and the four counts parsed, with missing replaced by zero."""
     return raw.select(
         _id_text(raw, "user_pseudo_id").alias("user_pseudo_id"),
-        _id_text(raw, "session_id").alias("session_id"),
+        F.col("session_id").cast("string").alias("session_id"),
         F.coalesce(_money(raw, "revenue"), F.lit(0.0)).alias("revenue"),
         *[F.coalesce(_count(raw, c), F.lit(0).cast("bigint")).alias(c) for c in COUNT_COLUMNS],
     )
@@ -150,17 +151,21 @@ def fill_missing_measures(raw: DataFrame) -> DataFrame:
 def normalize_categoricals(raw: DataFrame) -> DataFrame:
     return raw.select(
         _id_text(raw, "user_pseudo_id").alias("user_pseudo_id"),
-        _id_text(raw, "session_id").alias("session_id"),
+        F.col("session_id").cast("string").alias("session_id"),
         *[normalize_category(F.col(c), upper).alias(c) for c, upper in CATEGORICAL_CASE],
     )
 
 
-def typed_sessions(raw: DataFrame) -> DataFrame:
-    """All 14 columns typed, measures filled and categoricals normalised."""
+def typed_sessions(raw: DataFrame, stored_ids: bool = False) -> DataFrame:
+    """All 14 columns typed, measures filled and categoricals normalised.
+
+    Missing-value text such as `NA` in session ids becomes null, unless
+    `stored_ids` asks for them as they are.
+    """
     upper = dict(CATEGORICAL_CASE)
     cols = {
         "user_pseudo_id": _id_text(raw, "user_pseudo_id"),
-        "session_id": _id_text(raw, "session_id"),
+        "session_id": F.col("session_id").cast("string") if stored_ids else _id_text(raw, "session_id"),
         "event_date": _day(raw, "event_date"),
         "revenue": F.coalesce(_money(raw, "revenue"), F.lit(0.0)),
         "session_start": _micros(raw, "session_start"),
@@ -210,8 +215,13 @@ def add_session_features(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_sessions(raw: DataFrame) -> DataFrame:
-    """Raw session rows (text or typed) to the 23-column clean table."""
+def session_features(raw: DataFrame) -> DataFrame:
+    """The clean table without the columns that need a user's earlier sessions."""
     require_columns(raw)
     deduped = dedup_sessions(typed_sessions(raw))
-    return add_user_history(add_session_features(deduped)).select(*CLEAN_COLUMNS)
+    return add_session_features(deduped).select(*[c for c in CLEAN_COLUMNS if c not in HISTORY_COLUMNS])
+
+
+def clean_sessions(raw: DataFrame) -> DataFrame:
+    """Raw session rows (text or typed) to the 23-column clean table."""
+    return add_user_history(session_features(raw)).select(*CLEAN_COLUMNS)

@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 from cohortforge.functions import features as feat
 from cohortforge.functions.draws import standard_normal, uniform
 from cohortforge.operators.assignment import TREATMENT, _column_lookup
-from cohortforge.operators.cleaning import CLEAN_COLUMNS
 from cohortforge.operators.ranking import DEFAULT_BUCKETS, exact_rank
 from cohortforge.runtime import checkpointed
 
@@ -40,16 +39,6 @@ MULTIPLICATIVE = "multiplicative"
 ADDITIVE = "additive"
 EFFECT_TYPES = (MULTIPLICATIVE, ADDITIVE)
 CONVERSION_METRIC = "converted"
-# Numeric session columns a continuous effect may change.
-CONTINUOUS_METRICS = (
-    "revenue",
-    "event_count",
-    "pageviews",
-    "transactions",
-    "add_to_cart_events",
-    "session_duration_sec",
-    "engagement_score",
-)
 # Columns whose changed values are rounded half to even to whole numbers.
 ROUNDED_METRICS = ("pageviews", "event_count", "add_to_cart_events", "transactions", "session_duration_sec")
 # Noise scales: relative for multiplicative, a share of |size| for additive.
@@ -107,14 +96,23 @@ def effect_ground_truth(plans: DataFrame) -> DataFrame:
     return latest.select("experiment_id", "effect_key", "_e.effect_type", "_e.effect_size", "_e.segment")
 
 
-def _targeted(segment_columns=CLEAN_COLUMNS) -> Column:
-    candidates = [c for c in CLEAN_COLUMNS if c in set(segment_columns)]
-    value = _column_lookup(F.col("_e_col"), candidates)
+def require_effect_columns(plan: DataFrame, sessions: DataFrame) -> None:
+    """An error names the metrics that are not numeric columns of `sessions` and unknown segment columns."""
+    rows = plan.select("metric", "segment_col").distinct().collect()
+    numeric = {f.name for f in sessions.schema if isinstance(f.dataType, T.NumericType)}
+    metrics = sorted({r.metric for r in rows} - numeric)
+    segments = sorted({r.segment_col for r in rows if r.segment_col is not None} - set(sessions.columns))
+    if metrics or segments:
+        raise ValueError(f"effects name unknown metrics {metrics} or segment columns {segments}")
+
+
+def _targeted(segment_columns) -> Column:
+    value = _column_lookup(F.col("_e_col"), segment_columns)
     in_segment = F.col("_e_col").isNull() | (value == F.col("_e_val"))
     return F.coalesce((F.col("variant") == TREATMENT) & F.col("_e_metric").isNotNull() & in_segment, F.lit(False))
 
 
-def _attach_step(df: DataFrame, step_plan: DataFrame, segment_columns=CLEAN_COLUMNS) -> DataFrame:
+def _attach_step(df: DataFrame, step_plan: DataFrame, segment_columns) -> DataFrame:
     """Join one position's plan rows (at most one per experiment) to the sessions."""
     step = step_plan.select(
         "experiment_id",
@@ -124,13 +122,14 @@ def _attach_step(df: DataFrame, step_plan: DataFrame, segment_columns=CLEAN_COLU
         F.col("segment_col").alias("_e_col"),
         F.col("segment_value").alias("_e_val"),
     )
-    present = [c for c in segment_columns if c in df.columns]
-    return df.join(F.broadcast(step), "experiment_id", "left").withColumn("_target", _targeted(present))
+    return df.join(F.broadcast(step), "experiment_id", "left").withColumn("_target", _targeted(segment_columns))
 
 
 def segment_targeting(assigned: DataFrame, plans: DataFrame) -> DataFrame:
     """For each valid plan row, which of its experiment's sessions it targets."""
-    rows = valid_effects(plans).select(
+    plan = valid_effects(plans)
+    require_effect_columns(plan, assigned)
+    rows = plan.select(
         "experiment_id",
         "effect_order",
         F.col("metric").alias("_e_metric"),
@@ -138,7 +137,7 @@ def segment_targeting(assigned: DataFrame, plans: DataFrame) -> DataFrame:
         F.col("segment_value").alias("_e_val"),
     )
     joined = assigned.join(F.broadcast(rows), "experiment_id")
-    present = [c for c in CLEAN_COLUMNS if c in assigned.columns]
+    present = [r[0] for r in plan.where("segment_col is not null").select("segment_col").distinct().collect()]
     return joined.select(
         "experiment_id", "effect_order", "user_pseudo_id", "session_id", _targeted(present).alias("targeted")
     )
@@ -242,10 +241,10 @@ def _conversion_step(df: DataFrame, position: int, seed: int) -> DataFrame:
     return kept.unionByName(flipped).drop("_flip")
 
 
-def _continuous_step(df: DataFrame, position: int, seed: int, metrics=CONTINUOUS_METRICS) -> DataFrame:
+def _continuous_step(df: DataFrame, position: int, seed: int, metrics) -> DataFrame:
     """Scale or shift the step's metric in targeted rows; only the columns
     named by this position's plan rows get an update expression."""
-    changed = [c for c in CONTINUOUS_METRICS if c in set(metrics) and c in df.columns]
+    changed = sorted(set(metrics) - {CONVERSION_METRIC})
     if not changed:
         return df
     df = df.withColumn("_z", F.when(F.col("_target"), standard_normal(seed, "noise", *_row_key(position))))
@@ -258,9 +257,9 @@ def _continuous_step(df: DataFrame, position: int, seed: int, metrics=CONTINUOUS
         scaled = F.greatest(xd * size * (F.lit(1.0) + F.lit(MULTIPLICATIVE_NOISE) * z), F.lit(0.0))
         shifted = F.greatest(xd + size + F.lit(ADDITIVE_NOISE) * F.abs(size) * z, F.lit(0.0))
         new = F.when(F.col("_e_type") == MULTIPLICATIVE, scaled).otherwise(shifted)
-        if c in ROUNDED_METRICS:
-            new = F.bround(new, 0)
         dtype = df.schema[c].dataType
+        if c in ROUNDED_METRICS or isinstance(dtype, T.IntegralType):
+            new = F.bround(new, 0)
         new = F.when(x.isNotNull(), new.cast(dtype))
         updates[c] = F.when(F.col("_target") & (F.col("_e_metric") == c), new).otherwise(x)
     return df.withColumns(updates).drop("_z")
@@ -274,8 +273,9 @@ def apply_effect_steps(
     The positions, and which of them hold a conversion effect, are read from
     the plan table on the driver (the plan is configuration, a handful of
     rows per experiment), so each step only builds expressions for the
-    metrics and segment columns it names.
+    metrics and segment columns it names.  An error names unknown ones.
     """
+    require_effect_columns(plan, assigned)
     positions = plan.groupBy("effect_order").agg(
         F.collect_set("metric").alias("_metrics"), F.collect_set("segment_col").alias("_segments")
     ).orderBy("effect_order").collect()

@@ -66,8 +66,8 @@ def metric_table(
     """Rows of (group..., tier, metric_name, means, lifts, arm sizes).
 
     Means are per session and skip nulls while arm sizes count every
-    session of the arm; other variant labels are ignored.  Relative lift is
-    0 when the control mean is 0.  Revenue volatility holds the sample
+    session of the arm; other variant labels are ignored.  Both lifts are null
+    when an arm is empty; else relative lift is 0 when the control mean is 0.  Revenue volatility holds the sample
     deviation of revenue over sessions with revenue > 0 and their counts;
     its row is dropped when an arm has no such session.  Values are rounded
     half to even after the lifts are computed.
@@ -98,7 +98,7 @@ def metric_table(
     absolute = t - c
     relative = F.when(
         F.col("_volatility"), F.when(c > 0, F.try_divide(absolute, c)).otherwise(F.lit(0.0))
-    ).otherwise(F.when(c == 0, F.lit(0.0)).otherwise(F.try_divide(absolute, c)))
+    ).otherwise(F.when(absolute.isNull(), None).when(c == 0, F.lit(0.0)).otherwise(F.try_divide(absolute, c)))
     rounded = rows.select(
         *group_cols,
         "_order",
@@ -161,13 +161,15 @@ def metric_intervals(
     """Normal-approximation confidence interval of each metric's absolute lift.
 
     Per group and metric: the arm means (nulls skipped), the lift, its
-    standard error sqrt(s_c^2 / n_c + s_t^2 / n_t) from the sample variances,
-    the two-sided interval lift -/+ z * se at `confidence`, and the z
-    statistic lift / se.  `control_n` and `treatment_n` count the non-null
-    values behind each mean.  The error, interval and statistic are null when
-    an arm has fewer than two values; the statistic is also null when the
-    error is 0.  Everything comes from one aggregate of counts, means and
-    variances per arm, so only per-group partial sums cross the shuffle.
+    standard error, the two-sided interval lift -/+ z * se at `confidence`, and
+    the z statistic lift / se.  Users are randomised, not sessions, and one
+    user's sessions resemble each other.  An arm's mean is therefore taken as a
+    ratio of user totals, sum s_u / sum c_u, whose variance is
+    k / (k - 1) * sum (s_u - mean * c_u)^2 / (sum c_u)^2 over its k users.
+    `control_n` and `treatment_n` count the non-null values behind each mean.
+    The error, interval and statistic are null when an arm has fewer than two
+    users; the statistic is also null when the error is 0.  Totals per user are
+    summed first, so even a busy user is combined before the shuffle.
     Values are rounded half to even to 6 decimals after computing.
     """
     if not 0 < confidence < 1:
@@ -175,33 +177,31 @@ def metric_intervals(
     z = NormalDist().inv_cdf(0.5 + confidence / 2)
     group_cols = list(group_cols)
     ctrl, treat = _arm(CONTROL), _arm(TREATMENT)
-    aggs, entries = [], []
+    totals, aggs, entries = [], [], []
     for i, (_, name, column) in enumerate(metrics):
-        c_val, t_val = F.when(ctrl, F.col(column)), F.when(treat, F.col(column))
-        aggs += [
-            F.avg(c_val).alias(f"_cm{i}"),
-            F.avg(t_val).alias(f"_tm{i}"),
-            F.var_samp(c_val).alias(f"_cv{i}"),
-            F.var_samp(t_val).alias(f"_tv{i}"),
-            F.count(c_val).alias(f"_cn{i}"),
-            F.count(t_val).alias(f"_tn{i}"),
-        ]
-        entries.append(
-            F.struct(
-                F.lit(i).alias("_order"),
-                F.lit(name).alias("metric_name"),
-                F.col(f"_cm{i}").cast("double").alias("control_mean"),
-                F.col(f"_tm{i}").cast("double").alias("treatment_mean"),
-                F.col(f"_cv{i}").alias("_cv"),
-                F.col(f"_tv{i}").alias("_tv"),
-                F.col(f"_cn{i}").alias("control_n"),
-                F.col(f"_tn{i}").alias("treatment_n"),
-            )
-        )
-    rows = assigned.groupBy(*group_cols).agg(*aggs).select(*group_cols, F.inline(F.array(*entries)))
+        totals += [F.sum(F.col(column).cast("double")).alias(f"_s{i}"), F.count(column).alias(f"_c{i}")]
+        s, c = F.col(f"_s{i}"), F.col(f"_c{i}").cast("double")
+        fields = []
+        for arm, side in ((ctrl, "c"), (treat, "t")):
+            # The products of user totals that the variance of their ratio needs.
+            sums = {"s": s, "n": c, "ss": s * s, "sc": s * c, "cc": c * c}
+            aggs += [F.sum(F.when(arm & (c > 0), x)).alias(f"_{side}_{k}{i}") for k, x in sums.items()]
+            aggs.append(F.count_if(arm & (c > 0)).alias(f"_{side}_k{i}"))
+            total, n, ss, sc, cc, k = (F.col(f"_{side}_{x}{i}") for x in ("s", "n", "ss", "sc", "cc", "k"))
+            mean = F.try_divide(total, n)
+            spread = F.greatest(ss - 2 * mean * sc + mean * mean * cc, F.lit(0.0))
+            fields += [
+                mean.alias(f"_{side}_mean"),
+                F.when(k > 1, spread * k / (k - 1) / (n * n)).alias(f"_{side}_var"),
+                F.coalesce(n, F.lit(0.0)).alias(f"_{side}_n"),
+            ]
+        entries.append(F.struct(F.lit(i).alias("_order"), F.lit(name).alias("metric_name"), *fields))
+    users = assigned.groupBy(*group_cols, "variant", "user_pseudo_id").agg(*totals)
+    rows = users.groupBy(*group_cols).agg(*aggs).select(*group_cols, F.inline(F.array(*entries)))
+    named = {"_c_mean": "control_mean", "_t_mean": "treatment_mean", "_c_n": "control_n", "_t_n": "treatment_n"}
+    rows = rows.withColumnsRenamed(named)
     lift = F.col("treatment_mean") - F.col("control_mean")
-    both = (F.col("control_n") >= 2) & (F.col("treatment_n") >= 2)
-    se = F.when(both, F.sqrt(F.col("_cv") / F.col("control_n") + F.col("_tv") / F.col("treatment_n")))
+    se = F.sqrt(F.col("_c_var") + F.col("_t_var"))
     with_se = rows.select("*", lift.alias("_lift"), se.alias("_se"))
     l, e = F.col("_lift"), F.col("_se")
     return with_se.select(

@@ -102,7 +102,7 @@ PARSED_DAYS_SQL = f"SELECT event_date AS raw_date, {_day('event_date')} AS event
 FILLED_MEASURES_SQL = f"""
 SELECT
     {_token('user_pseudo_id')} AS user_pseudo_id,
-    {_token('session_id')} AS session_id,
+    session_id,
     coalesce({_decimal('revenue')}, 0.0) AS revenue,
     {", ".join(f"coalesce({_count(c)}, 0) AS {c}" for c in _COUNTS)}
 FROM session_extracts
@@ -111,7 +111,7 @@ FROM session_extracts
 NORMALIZED_CATEGORIES_SQL = f"""
 SELECT
     {_token('user_pseudo_id')} AS user_pseudo_id,
-    {_token('session_id')} AS session_id,
+    session_id,
     {_category('device_type')} AS device_type,
     {_category('country', upper=True)} AS country,
     {_category('traffic_source')} AS traffic_source,
@@ -119,8 +119,11 @@ SELECT
 FROM session_extracts
 """
 
+# The same rows with session ids as they are stored.
+_STORED_IDS_SQL = TYPED_EXTRACTS_SQL.replace(f"{_token('session_id')} AS session_id", "session_id")
+
 _TYPED_WITH_FEATURES = f"""
-WITH typed AS ({TYPED_EXTRACTS_SQL}),
+WITH typed AS ({_STORED_IDS_SQL}),
 rows AS (SELECT *, {_duration('session_start', 'session_end')} AS session_duration_sec FROM typed)
 """
 

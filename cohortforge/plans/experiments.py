@@ -13,20 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortforge.operators.assignment import (
-    CLEAN_COLUMNS,
+    TREATMENT,
+    _column_lookup,
     assign_variants,
     attach_variants,
     sessions_in_window,
+    strata_columns,
     user_strata,
     valid_experiments,
     validate_experiment_configs,
 )
-from cohortforge.operators.cleaning import CLEAN_SESSION_SCHEMA, clean_sessions
-from cohortforge.operators.effects import effect_ground_truth, inject_effects, applicable_plans, validate_effect_plans
-from cohortforge.operators.metrics import MEAN_METRICS, experiment_scorecard, metric_table
+from cohortforge.operators.cleaning import CLEAN_COLUMNS, CLEAN_SESSION_SCHEMA, clean_sessions
+from cohortforge.operators.effects import (
+    CONVERSION_METRIC,
+    MULTIPLICATIVE,
+    applicable_plans,
+    effect_ground_truth,
+    inject_effects,
+    validate_effect_plans,
+)
+from cohortforge.operators.metrics import experiment_scorecard
 from cohortforge.plans.ingest import ingest_event_sessions
 from cohortforge.sources import snapshots
-from cohortforge.sources.sinks import read_by_day, write_by_day
+from cohortforge.sources.sinks import read_by_day, replace_by_day
 
 ASSIGNMENT_SCHEMA = T.StructType(
     [
@@ -48,8 +57,8 @@ EXPERIMENT_SESSION_SCHEMA = T.StructType(
 
 
 def write_clean_sessions(clean: DataFrame, path: str) -> DataFrame:
-    """Write clean sessions by day (null dates in their own partition) and read them back."""
-    write_by_day(clean, path)
+    """Make `clean` the table at `path`, by day (null dates in their own partition), and read it back."""
+    replace_by_day(clean, path)
     return read_by_day(clean.sparkSession, path, CLEAN_SESSION_SCHEMA)
 
 
@@ -80,7 +89,7 @@ def enrol_experiments(clean: DataFrame, configs: DataFrame, out_dir: str) -> dic
     checks.write.mode("overwrite").parquet(f"{out_dir}/experiment_checks")
     valid = valid_experiments(configs)
     windowed = sessions_in_window(clean, valid)
-    assignments = assign_variants(user_strata(windowed), valid).select(*ASSIGNMENT_SCHEMA.fieldNames())
+    assignments = assign_variants(user_strata(windowed, strata_columns(valid, clean)), valid).select(*ASSIGNMENT_SCHEMA.fieldNames())
     written = snapshots.write_snapshot(assignments, f"{out_dir}/assignments")
     frozen = spark.read.schema(ASSIGNMENT_SCHEMA).parquet(written)
     labelled = attach_variants(windowed, frozen).select(*CLEAN_COLUMNS, "variant", "experiment_id", "experiment_name")
@@ -106,7 +115,7 @@ def freeze_assignments(clean: DataFrame, configs: DataFrame, saved_root: str) ->
     if saved is None:
         saved = spark.createDataFrame([], ASSIGNMENT_SCHEMA)
     valid = valid_experiments(configs)
-    users = user_strata(sessions_in_window(clean, valid))
+    users = user_strata(sessions_in_window(clean, valid), strata_columns(valid, clean))
     newcomers = users.join(saved.select("experiment_id", "user_pseudo_id"), ["experiment_id", "user_pseudo_id"], "left_anti")
     drawn = assign_variants(newcomers, valid).select(*ASSIGNMENT_SCHEMA.fieldNames())
     merged = saved.select(*ASSIGNMENT_SCHEMA.fieldNames()).unionByName(drawn)
@@ -145,68 +154,56 @@ def run_experiment_analysis(
     }
 
 
-# Scorecard metric measuring each effect metric.
-EFFECT_METRIC_NAMES = {
-    "converted": "conversion_rate",
-    "revenue": "revenue_per_session",
-    "add_to_cart_events": "add_to_cart_rate",
-    "pageviews": "avg_pageviews",
-    "session_duration_sec": "avg_session_duration",
-    "engagement_score": "avg_engagement_score",
-}
-
+def effect_recovery_report(before: DataFrame, after: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each applied effect beside the change it made to the treatment arm.
 
-def effect_recovery_report(injected: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each applied effect beside the lift measured on the injected sessions.
-
-    Global effects are measured over the experiment's sessions, segmented
-    effects over the segment's sessions only.  The expected relative lift is
-    size - 1 for a multiplicative effect and size / control mean for an
-    additive one; effects on the same metric compound, so the measured lift
-    of one can include another.
+    The treatment arm's mean of the metric, over the effect's segment, is taken
+    before and after injection, so chance differences between the arms play no
+    part.  The expected mean applies, in order, all effects on the metric that
+    cover the whole segment: those without a segment and those with the same
+    one.  A conversion effect never lowers the rate nor lifts it above one.
     """
-    applied = applicable_plans(plans)
-    truth = effect_ground_truth(applied)
-    segments = applied.select(
-        "experiment_id",
-        F.coalesce(F.col("segment_col"), F.lit("")).alias("_seg_col"),
-        F.coalesce(F.col("segment_value"), F.lit("")).alias("_seg_val"),
-    ).distinct()
-    from cohortforge.operators.assignment import _column_lookup
-
-    tagged = injected.join(F.broadcast(segments), "experiment_id").where(
-        (F.col("_seg_col") == "") | (_column_lookup(F.col("_seg_col"), CLEAN_COLUMNS) == F.col("_seg_val"))
+    plan = applicable_plans(plans)
+    lit = F.lit("")
+    rows = plan.select(
+        "experiment_id", "effect_order", "metric", "effect_type", "effect_size",
+        F.coalesce("segment_col", lit).alias("_col"), F.coalesce("segment_value", lit).alias("_val"),
+    )
+    keys = ["experiment_id", "metric", "_col", "_val"]
+    targets = rows.select(*keys).distinct()
+    other = rows.select(F.col("experiment_id").alias("_e"), F.col("metric").alias("_m"), F.col("_col").alias("_c"), F.col("_val").alias("_v"), "effect_order", "effect_type", "effect_size")
+    covers = (F.col("experiment_id") == F.col("_e")) & (F.col("metric") == F.col("_m")) & (
+        (F.col("_c") == "") | ((F.col("_c") == F.col("_col")) & (F.col("_v") == F.col("_val")))
     )
-    measured = metric_table(tagged, MEAN_METRICS, volatility=False, group_cols=("experiment_id", "_seg_col", "_seg_val"))
-    name_map = F.create_map(*[x for kv in EFFECT_METRIC_NAMES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    keyed = applied.select(
-        "experiment_id",
-        F.when(
-            F.col("segment_col").isNotNull(),
-            F.concat(F.col("metric"), F.lit("_"), F.col("segment_col"), F.lit(" = "), F.col("segment_value")),
-        ).otherwise(F.col("metric")).alias("effect_key"),
-        F.coalesce(F.col("segment_col"), F.lit("")).alias("_seg_col"),
-        F.coalesce(F.col("segment_value"), F.lit("")).alias("_seg_val"),
-        name_map[F.col("metric")].alias("metric_name"),
-    ).distinct()
-    joined = truth.join(keyed, ["experiment_id", "effect_key"]).join(
-        measured, ["experiment_id", "_seg_col", "_seg_val", "metric_name"], "left"
+    steps = targets.join(F.broadcast(other), covers).groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("effect_order", "effect_type", "effect_size"))).alias("_steps")
     )
-    expected = F.when(F.col("effect_type") == "multiplicative", F.col("effect_size") - 1.0).otherwise(
-        F.try_divide(F.col("effect_size"), F.col("control_mean"))
+    names = plan.select("metric", "segment_col").distinct().collect()
+    metrics = sorted({r.metric for r in names})
+    segments = sorted({r.segment_col for r in names} - {None})
+
+    def means(sessions: DataFrame, name: str) -> DataFrame:
+        treated = sessions.where(F.col("variant") == TREATMENT).join(F.broadcast(steps), "experiment_id")
+        inside = treated.where((F.col("_col") == "") | (_column_lookup(F.col("_col"), segments) == F.col("_val")))
+        value = F.coalesce(*[F.when(F.col("metric") == m, F.col(m).cast("double")) for m in metrics], F.lit(None).cast("double"))
+        return inside.groupBy(*keys).agg(F.avg(value).alias(name), F.count(value).alias("treatment_n"))
+
+    def step(mean, effect):
+        lifted = F.greatest(F.least(mean * effect["effect_size"], F.lit(1.0)), mean)
+        scaled = F.when(F.col("metric") == CONVERSION_METRIC, lifted).otherwise(mean * effect["effect_size"])
+        return F.when(effect["effect_type"] == MULTIPLICATIVE, scaled).otherwise(F.greatest(mean + effect["effect_size"], F.lit(0.0)))
+
+    both = steps.join(means(before, "mean_before"), keys).join(means(after, "mean_after").drop("treatment_n"), keys)
+    start = F.col("mean_before")
+    expected = F.aggregate("_steps", start, step)
+    return (
+        rows.join(both, keys)
+        .select(
+            "experiment_id", "effect_order", "metric", "effect_type", "effect_size",
+            F.when(F.col("_col") == "", "global").otherwise(F.concat("_col", F.lit(" = "), "_val")).alias("segment"),
+            F.try_divide(expected - start, start).alias("expected_relative_lift"),
+            F.try_divide(F.col("mean_after") - start, start).alias("measured_relative_lift"),
+            "mean_before", "mean_after", "treatment_n",
+        )
+        .orderBy("experiment_id", "effect_order")
     )
-    return joined.select(
-        "experiment_id",
-        "effect_key",
-        "metric_name",
-        "effect_type",
-        "effect_size",
-        "segment",
-        expected.alias("expected_relative_lift"),
-        F.col("relative_lift").alias("measured_relative_lift"),
-        F.col("absolute_lift").alias("measured_absolute_lift"),
-        "control_mean",
-        "treatment_mean",
-        "control_n",
-        "treatment_n",
-    ).orderBy("experiment_id", "effect_key")

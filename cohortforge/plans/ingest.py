@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortforge.operators.sessions import RAW_SESSION_SCHEMA, flatten_sessions
+from cohortforge.runtime import checkpointed
 from cohortforge.sources import snapshots
 from cohortforge.sources.events import scan_events, scan_events_date_range
-from cohortforge.sources.sinks import read_by_day, write_by_day
+from cohortforge.sources.sinks import read_by_day, replace_by_day, write_by_day
 
 _COMMITS = "committed_days"
 _COMMIT_SCHEMA = T.StructType([T.StructField("event_date", T.StringType())])
@@ -31,11 +32,25 @@ def ingest_event_sessions(
 ) -> DataFrame:
     """Flatten the events of days [lo, hi] (default: all) into the raw table.
 
-    The day filter is applied at the scan (partition or row-group pruning),
-    and only the days produced are replaced in the table.  Returns the
-    whole raw table as stored.
+    The day filter is applied at the scan (partition or row-group pruning).
+    All days of the range are replaced, including those that no longer have
+    events; without bounds that is the whole table.  Returns the raw table as
+    stored.
     """
     raw = flatten_sessions(scan_events_date_range(spark, events_path, lo, hi))
+    if lo is None and hi is None:
+        replace_by_day(raw, table_path)
+        return read_raw_sessions(spark, table_path)
+    if snapshots.exists(spark, table_path):
+        raw = checkpointed(raw, "ingested_days")
+        stored, day = read_raw_sessions(spark, table_path), F.col("event_date")
+        inside = F.lit(True) if lo is None else day >= lo
+        inside = F.coalesce(inside if hi is None else inside & (day <= hi), F.lit(False))
+        emptied = stored.where(inside).select("event_date").distinct().join(raw, "event_date", "left_anti")
+        if not emptied.isEmpty():
+            # Writing by day can't remove a day; this rare case rewrites the table.
+            replace_by_day(checkpointed(stored.where(~inside).unionByName(raw), "kept_days"), table_path)
+            return read_raw_sessions(spark, table_path)
     write_by_day(raw, table_path)
     return read_raw_sessions(spark, table_path)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cohortforge.functions import features as feat
 from cohortforge.functions.parsing import parse_day
@@ -19,11 +20,13 @@ from cohortforge.operators import metrics as met
 from cohortforge.operators import profiling as prof
 from cohortforge.operators.cleaning import (
     CLEAN_SESSION_SCHEMA,
+    HISTORY_COLUMNS,
     clean_sessions as clean_transform,
     coerce_types as coerce_transform,
     dedup_sessions as dedup_transform,
     fill_missing_measures as fill_transform,
     normalize_categoricals as normalize_transform,
+    session_features,
     typed_sessions,
 )
 from cohortforge.operators.sessions import extract_event_param as param_transform
@@ -31,7 +34,7 @@ from cohortforge.operators.sessions import flatten_sessions as flatten_transform
 from cohortforge.operators.sessions import project_event_fields as project_transform
 from cohortforge.plans import experiments as plans
 from cohortforge.plans import ingest
-from cohortforge.runtime import scratch_path
+from cohortforge.runtime import checkpointed, scratch_path
 from cohortforge.sources import events as ev
 from cohortforge.sources.sinks import (
     as_text,
@@ -67,12 +70,34 @@ def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sessions of the extracts, written by day and read back."""
+    """Clean sessions of the extracts, history included, written by day and read back."""
     return plans.build_clean_sessions(_extracts(spark, data_dir), scratch_path(spark, "clean_sessions"))
 
 
-def _assigned(spark: SparkSession, data_dir: str, stratified: bool | None = None) -> DataFrame:
-    return asg.assigned_sessions(_clean(spark, data_dir), _configs(spark, data_dir), stratified)
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sessions without the columns that need each user's earlier sessions."""
+    return session_features(_extracts(spark, data_dir))
+
+
+def _names_history(configs: DataFrame, effects: DataFrame | None = None) -> bool:
+    """Whether a stratum, effect or segment uses a user's earlier sessions."""
+    names = configs.select(F.explode("stratify_by").alias("c"))
+    if effects is not None:
+        names = names.unionByName(effects.select(F.explode(F.array("metric", "segment_col")).alias("c")))
+    return not names.where(F.col("c").isin(*HISTORY_COLUMNS)).isEmpty()
+
+
+def _sessions(spark: SparkSession, data_dir: str, with_effects: bool = False, history: bool = False) -> DataFrame:
+    """Sessions for enrolment, as a written table because several steps read them;
+    with history only if asked for or if the settings name it."""
+    effects = _plans(spark, data_dir) if with_effects else None
+    if history or _names_history(_configs(spark, data_dir), effects):
+        return _clean(spark, data_dir)
+    return checkpointed(_features(spark, data_dir), "session_features")
+
+
+def _assigned(spark: SparkSession, data_dir: str, with_effects: bool = False, history: bool = False) -> DataFrame:
+    return asg.assigned_sessions(_sessions(spark, data_dir, with_effects, history), _configs(spark, data_dir))
 
 
 # Scans and projections of the event log
@@ -143,7 +168,7 @@ def normalize_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = typed_sessions(_extracts(spark, data_dir))
+    typed = typed_sessions(_extracts(spark, data_dir), stored_ids=True)
     return typed.withColumn(
         "session_duration_sec", feat.session_duration(F.col("session_start"), F.col("session_end"))
     )
@@ -246,29 +271,29 @@ def prior_avg_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchaser_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(spark, data_dir).where(F.col("revenue") > 0).select(
+    return _features(spark, data_dir).where(F.col("revenue") > 0).select(
         "user_pseudo_id", "session_id", "revenue", "transactions"
     )
 
 
 def session_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.session_overview(_clean(spark, data_dir))
+    return prof.session_overview(_features(spark, data_dir))
 
 
 def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.device_breakdown(_clean(spark, data_dir))
+    return prof.device_breakdown(_features(spark, data_dir))
 
 
 def purchaser_revenue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.purchaser_revenue_stats(_clean(spark, data_dir))
+    return prof.purchaser_revenue_stats(checkpointed(_features(spark, data_dir).select("revenue"), "revenue"))
 
 
 def first_device_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.first_device_per_user(_clean(spark, data_dir))
+    return prof.first_device_per_user(_features(spark, data_dir))
 
 
 def preview_sessions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return prof.preview_sessions(_clean(spark, data_dir), n).select(
+    return prof.preview_sessions(_features(spark, data_dir), n).select(
         "user_pseudo_id", "session_id", "event_date", "session_start", "pageviews", "revenue"
     )
 
@@ -285,31 +310,32 @@ def validate_effect_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    windowed = asg.sessions_in_window(_clean(spark, data_dir), _configs(spark, data_dir))
+    windowed = asg.sessions_in_window(_sessions(spark, data_dir), _configs(spark, data_dir))
     return windowed.select("experiment_id", "user_pseudo_id", "session_id", "event_date")
 
 
 def eligible_users(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = asg.valid_experiments(_configs(spark, data_dir))
-    users = asg.user_strata(asg.sessions_in_window(_clean(spark, data_dir), valid), use_strata=False)
+    users = asg.user_strata(asg.sessions_in_window(_sessions(spark, data_dir), valid), use_strata=False)
     return users.select("experiment_id", "user_pseudo_id", "sessions")
 
 
 def dominant_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = asg.valid_experiments(_configs(spark, data_dir)).where(F.size("stratify_by") > 0)
-    users = asg.user_strata(asg.sessions_in_window(_clean(spark, data_dir), valid))
+    sessions = _sessions(spark, data_dir)
+    users = asg.user_strata(asg.sessions_in_window(sessions, valid), asg.strata_columns(valid, sessions))
     return users.select("experiment_id", "user_pseudo_id", F.inline("dominant")).select(
         "experiment_id", "user_pseudo_id", "column_name", "value"
     )
 
 
 def assign_simple(spark: SparkSession, data_dir: str) -> DataFrame:
-    assigned = asg.enrol(_clean(spark, data_dir), _configs(spark, data_dir), stratified=False)
+    assigned = asg.enrol(_sessions(spark, data_dir), _configs(spark, data_dir), stratified=False)
     return assigned.select("experiment_id", "user_pseudo_id", "variant")
 
 
 def assign_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
-    assigned = asg.enrol(_clean(spark, data_dir), _configs(spark, data_dir), stratified=True)
+    assigned = asg.enrol(_sessions(spark, data_dir), _configs(spark, data_dir), stratified=True)
     return assigned.select("experiment_id", "user_pseudo_id", "stratum", "variant")
 
 
@@ -323,6 +349,15 @@ def assign_users(spark: SparkSession, data_dir: str, experiment_id: str = "exp_c
     return asg.assigned_sessions(_clean(spark, data_dir), configs)
 
 
+def freeze_assignments(spark: SparkSession, data_dir: str, earlier_last_day: str = "2025-11-30") -> DataFrame:
+    """Enrol the users seen up to `earlier_last_day`, then merge in those of all days; saved arms stay."""
+    sessions, configs = _clean(spark, data_dir), _configs(spark, data_dir)
+    out_dir = scratch_path(spark, "frozen_enrolment")
+    plans.enrol_experiments(sessions.where(F.col("event_date") <= F.lit(earlier_last_day).cast("date")), configs, out_dir)
+    merged = plans.freeze_assignments(sessions, configs, f"{out_dir}/assignments")
+    return merged.select("experiment_id", "user_pseudo_id", "variant")
+
+
 def attach_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return _assigned(spark, data_dir).select(
         "experiment_id", "experiment_name", "user_pseudo_id", "session_id", "variant"
@@ -330,7 +365,7 @@ def attach_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return asg.assignment_summary(_assigned(spark, data_dir))
+    return asg.assignment_summary(_sessions(spark, data_dir), _configs(spark, data_dir))
 
 
 def assignment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,11 +380,14 @@ def effect_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.segment_targeting(_assigned(spark, data_dir), _plans(spark, data_dir))
+    return fx.segment_targeting(_assigned(spark, data_dir, with_effects=True), _plans(spark, data_dir))
 
 
 def inject_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    injected = fx.inject_effects(_assigned(spark, data_dir), _plans(spark, data_dir))
+    """Sessions with the planned uplifts; the effects applied are written as a table beside the job's others."""
+    plan = _plans(spark, data_dir)
+    checkpointed(fx.effect_ground_truth(fx.applicable_plans(plan)), "ground_truth")
+    injected = fx.inject_effects(_assigned(spark, data_dir, with_effects=True), plan)
     return injected.select(
         "experiment_id",
         "user_pseudo_id",
@@ -367,7 +405,7 @@ def inject_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_effect(spark: SparkSession, data_dir: str, condition, recompute: bool = False) -> DataFrame:
     chosen = fx.first_effect_per_experiment(_plans(spark, data_dir), condition)
-    assigned = _assigned(spark, data_dir).join(chosen.select("experiment_id"), "experiment_id", "left_semi")
+    assigned = _assigned(spark, data_dir, with_effects=True).join(chosen.select("experiment_id"), "experiment_id", "left_semi")
     applied = fx.apply_effect_steps(assigned, chosen, recompute_flags=recompute)
     return applied.join(F.broadcast(chosen.select("experiment_id", F.col("metric").alias("_metric"))), "experiment_id")
 
@@ -386,7 +424,7 @@ def impute_converter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _effect_value(df: DataFrame) -> DataFrame:
     value = None
-    for c in fx.CONTINUOUS_METRICS:
+    for c in [f.name for f in df.schema if isinstance(f.dataType, NumericType) and not f.name.startswith("_")]:
         branch = F.col(c).cast("double")
         value = F.when(F.col("_metric") == c, branch) if value is None else value.when(F.col("_metric") == c, branch)
     return df.select("experiment_id", "user_pseudo_id", "session_id", value.alias("value"))
@@ -408,7 +446,7 @@ def inject_count_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    assigned = _assigned(spark, data_dir)
+    assigned = checkpointed(_assigned(spark, data_dir, with_effects=True), "assigned_sessions")
     injected = fx.inject_effects(assigned, _plans(spark, data_dir))
     return prof.variant_means({"before": assigned, "after": injected})
 
@@ -417,11 +455,12 @@ def variant_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return met.experiment_scorecard(_assigned(spark, data_dir))
+    """The scorecard, written as a table and read back."""
+    return checkpointed(met.experiment_scorecard(_assigned(spark, data_dir)), "scorecard")
 
 
 def compare_metric(spark: SparkSession, data_dir: str, column: str = "pageviews", metric_name: str = "pageviews") -> DataFrame:
-    return met.compare_metric(_assigned(spark, data_dir), column, metric_name)
+    return met.compare_metric(_assigned(spark, data_dir, history=column in HISTORY_COLUMNS), column, metric_name)
 
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,6 +526,7 @@ def run_experiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effect_recovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     plan_table = _plans(spark, data_dir)
-    injected = fx.inject_effects(_assigned(spark, data_dir), plan_table)
-    return plans.effect_recovery_report(injected, plan_table)
+    assigned = checkpointed(_assigned(spark, data_dir, with_effects=True), "assigned_sessions")
+    injected = checkpointed(fx.inject_effects(assigned, plan_table), "injected_sessions")
+    return plans.effect_recovery_report(assigned, injected, plan_table)
 

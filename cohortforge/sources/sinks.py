@@ -1,8 +1,8 @@
 """Writers and read-backs for session tables.
 
-Session tables are partitioned by `event_date` and written with dynamic
-partition overwrite: a rerun replaces exactly the days it produces and
-leaves other days alone, so reprocessing a day never duplicates it.
+Session tables are partitioned by `event_date`.  `write_by_day` replaces
+exactly the days it produces, so reprocessing a day never duplicates it;
+`replace_by_day` replaces the table, for full rebuilds.
 """
 
 from __future__ import annotations
@@ -42,6 +42,18 @@ def write_by_day(df: DataFrame, path: str, day_column: str = "event_date", fmt:
     )
 
 
+def replace_by_day(df: DataFrame, path: str, day_column: str = "event_date", fmt: str = "parquet") -> None:
+    """Make `df` the whole content of the table, so days it lacks are gone."""
+    (
+        df.hint("rebalance", day_column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(day_column)
+        .format(fmt)
+        .save(path)
+    )
+
+
 def read_by_day(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a day-partitioned table back with its declared schema and column order."""
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())

@@ -47,7 +47,7 @@ def completed_versions(spark: SparkSession, root: str) -> list[str]:
 
 def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     """Write `df` as the newest version under `root`; returns its folder."""
-    name = f"{_VERSION_PREFIX}{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    name = f"{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/{name}"
     df.write.mode("errorifexists").format(fmt).save(path)
     return path

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.operators.sessions import GROUP_KEYS, RAW_SESSION_SCHEMA, flatten_sessions
+from cohortforge.runtime import checkpointed
 from cohortforge.sources import snapshots
 from cohortforge.sources.events import EVENTS_SCHEMA
 from cohortforge.sources.sinks import read_by_day, write_by_day
@@ -34,7 +35,8 @@ def _same_key(left: DataFrame, right: DataFrame):
 def upsert_sessions(updates: DataFrame, table_path: str, staging_root: str, batch_id: int) -> None:
     """Replace changed groups in the day-partitioned raw session table."""
     spark = updates.sparkSession
-    changed = updates.select(*RAW_SESSION_SCHEMA.fieldNames())
+    # Written first: each use of the batch itself would repeat its stateful step.
+    changed = checkpointed(updates.select(*RAW_SESSION_SCHEMA.fieldNames()), "changed_sessions")
     if snapshots.exists(spark, table_path):
         days = changed.select("event_date").distinct()
         current = read_by_day(spark, table_path, RAW_SESSION_SCHEMA).join(

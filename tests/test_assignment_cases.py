@@ -97,3 +97,33 @@ def test_one_arm_per_user_across_sessions(spark):
     arms = labelled.groupBy("user_pseudo_id").agg(F.count_distinct("variant").alias("k"))
     assert arms.where("k > 1").count() == 0
     assert labelled.count() == 200
+
+
+def test_calendar_has_only_dates_that_occur(spark):
+    rows = [("a", "1", DAY, "x"), ("b", "2", dt.date(9999, 12, 31), "x"), ("c", "3", None, "x")]
+    days = asg.window_calendar(_sessions(spark, rows), _configs(spark, start=None, end=None))
+    assert days.count() == 3
+
+
+def test_summary_adds_up_and_sums_users_before_the_join(spark):
+    rows = [("heavy", str(i), DAY, "x") for i in range(500)] + _users(9, "x", "u") + [(None, "1", DAY, "x")]
+    summary = asg.assignment_summary(_sessions(spark, rows), _configs(spark, strata=()))
+    got = {r.arm: (r.users, r.sessions, r.first_date) for r in summary.collect()}
+    assert got["total"] == (10, 509, "2025-11-10") and got["treatment"][0] == 5
+    assert got["control"][1] + got["treatment"][1] == 509
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    join = plan[plan.index("Join Inner, ((experiment_id") :]
+    assert "count(1) AS _s" in join
+
+
+def test_shares_of_each_device_add_up(spark):
+    rows = _users(6, "desktop", "d") + _users(4, "mobile", "m")
+    balance = asg.assignment_balance(asg.assigned_sessions(_sessions(spark, rows), _configs(spark))).collect()
+    assert {(r.device_type, r.arm): r.share for r in balance} == {(d, a): 0.5 for d in ("desktop", "mobile") for a in ("control", "treatment")}
+
+
+def test_unknown_strata_are_errors_and_own_columns_work(spark):
+    sessions = _sessions(spark, _users(8, "desktop", "d")).withColumn("plan", F.when(F.col("user_pseudo_id") < "d4", "free").otherwise("paid"))
+    with pytest.raises(ValueError, match="town"):
+        asg.enrol(sessions, _configs(spark, strata=("town",)))
+    assert _treated(asg.enrol(sessions, _configs(spark, strata=("plan", "device_type")))) == {"free|desktop": 2, "paid|desktop": 2}

@@ -86,3 +86,10 @@ def test_null_user_gets_no_history(spark):
     assert len(out) == 1
     assert out[0].prior_sessions is None and out[0].prior_revenue is None
     assert out[0].prior_avg_engagement == 0.0
+
+
+def test_a_final_line_break_is_not_part_of_a_number_or_day(spark):
+    from cohortforge.functions.parsing import parse_count, parse_day, parse_decimal, parse_integer
+
+    row = spark.createDataFrame([("12\n", "20251101\n")], "n string, d string")
+    assert tuple(row.select(parse_count("n"), parse_decimal("n"), parse_integer("n"), parse_day("d")).first()) == (None,) * 4

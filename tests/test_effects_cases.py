@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortforge.operators import effects as fx
+from cohortforge.plans.experiments import effect_recovery_report
 from cohortforge.sources.tables import EFFECT_PLAN_SCHEMA
 
 COLUMNS = ("experiment_id string, user_pseudo_id string, session_id string, variant string, converted int, "
@@ -59,7 +60,7 @@ def test_continuous_effects_round_and_floor(spark):
     assert all(27 <= r.pageviews <= 33 for r in treated)
     assert all(r.session_duration_sec == 0.0 for r in treated)
     assert all(r.pageviews == 3 and r.session_duration_sec == 12.5 for k, r in after.items() if k.startswith("c"))
-    assert all(r.is_bounce_proxy == 1 for r in treated) is False
+    assert all(r.is_bounce_proxy == 0 for r in treated)
 
 
 def test_draws_are_reproducible(spark):
@@ -82,3 +83,33 @@ def test_plan_validation_and_ground_truth(spark):
     truth = {r.effect_key: (r.effect_size, r.segment) for r in fx.effect_ground_truth(plan).collect()}
     assert truth == {"converted": (1.07, "global"), "converted_device_type = mobile": (1.05, "device_type = mobile")}
     assert fx.inject_effects(_sessions(spark, 10, 1), plan).count() == 0
+
+
+def test_any_numeric_column_can_change_and_unknown_names_are_errors(spark):
+    before = _sessions(spark, 30, 0, controls=5).withColumn("prior_revenue", F.lit(100.0)).withColumn("visits", F.lit(7))
+    plan = _plan(spark, ("prior_revenue", "multiplicative", 3.0, None, None), ("visits", "additive", 2.0, "visits", "7"))
+    after = fx.inject_effects(before, plan)
+    treated = after.where("variant = 'treatment'")
+    assert treated.where("prior_revenue between 270 and 330 and visits = 9").count() == 30
+    assert after.where("variant = 'control' and prior_revenue = 100 and visits = 7").count() == 5
+    for metric, segment, name in (("nothing", None, "nothing"), ("device_type", None, "device_type"), ("revenue", "town", "town")):
+        with pytest.raises(ValueError, match=name):
+            fx.inject_effects(before, _plan(spark, (metric, "multiplicative", 2.0, segment, segment)))
+
+
+def test_targets_are_treated_sessions_of_the_segment(spark):
+    plan = _plan(spark, ("revenue", "multiplicative", 2.0, "device_type", "mobile"), ("revenue", "multiplicative", 2.0, "device_type", "desktop"), ("revenue", "additive", 1.0, None, None))
+    rows = fx.segment_targeting(_sessions(spark, 3, 1, controls=2), plan)
+    counts = {r.effect_order: r.n for r in rows.groupBy("effect_order").agg(F.count_if("targeted").alias("n")).collect()}
+    assert counts == {1: 3, 2: 0, 3: 3} and rows.count() == 15
+
+
+def test_recovery_compares_the_treatment_arm_with_itself(spark):
+    before = _sessions(spark, 1000, 100, controls=50)
+    plan = _plan(spark, ("converted", "multiplicative", 0.5, None, None), ("pageviews", "additive", 3.0, None, None),
+                 ("pageviews", "multiplicative", 2.0, "device_type", "mobile"))
+    rows = effect_recovery_report(before, fx.inject_effects(before, plan), plan).collect()
+    assert [(r.metric, r.segment) for r in rows] == [("converted", "global"), ("pageviews", "global"), ("pageviews", "device_type = mobile")]
+    assert [r.expected_relative_lift for r in rows] == pytest.approx([0, 1, 3])
+    assert rows[0].measured_relative_lift == 0
+    assert rows[2].measured_relative_lift == pytest.approx(3, abs=0.1)

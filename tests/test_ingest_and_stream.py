@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from cohortforge.operators.sessions import RAW_SESSION_SCHEMA, flatten_sessions
 from cohortforge.plans import ingest
+from cohortforge.plans.experiments import build_clean_sessions
 from cohortforge.runtime import scratch_path
 from cohortforge.sources.events import scan_events
 from cohortforge.sources.sinks import as_text, read_sessions_csv, write_sessions_csv
+from cohortforge.sources.tables import read_session_extracts
 from cohortforge.streaming.sessions import stream_event_sessions
 from compare import diff
 
@@ -80,3 +82,22 @@ def test_csv_roundtrip_keeps_text(spark, events_path):
     assert diff([tuple(r) for r in back.collect()], [tuple(r) for r in raw.collect()]) == ""
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         read_sessions_csv(spark, target + "-missing").collect()
+
+
+def test_reingesting_removes_days_without_events(spark, events_path):
+    root = scratch_path(spark, "test_emptied")
+    events = scan_events(spark, events_path)
+    days = ["20251101", "20251102", "20251103"]
+    events.where(F.col("event_date").isin(days)).write.parquet(f"{root}/all")
+    events.where(F.col("event_date").isin(days[::2])).write.parquet(f"{root}/fewer")
+    ingest.ingest_event_sessions(spark, f"{root}/all", f"{root}/raw")
+    again = ingest.ingest_event_sessions(spark, f"{root}/fewer", f"{root}/raw", days[1], days[1])
+    assert sorted(r[0] for r in again.select("event_date").distinct().collect()) == days[::2]
+
+
+def test_rebuilding_clean_sessions_replaces_the_table(spark, odd_dir):
+    raw = read_session_extracts(spark, f"{odd_dir}/session_extracts.parquet")
+    path = scratch_path(spark, "test_rebuild")
+    build_clean_sessions(raw.where("event_date = '20251101'"), path)
+    second = build_clean_sessions(raw.where("event_date = '20251102'"), path)
+    assert [str(r[0]) for r in second.select("event_date").distinct().collect()] == ["2025-11-02"]

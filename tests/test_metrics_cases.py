@@ -1,8 +1,11 @@
 """Hand-worked arm comparisons, including empty and single-purchaser arms."""
 
+from statistics import NormalDist
+
 import pytest
+from pyspark.sql import functions as F
 
-from cohortforge.operators.metrics import experiment_scorecard, metric_table, MEAN_METRICS
+from cohortforge.operators.metrics import MEAN_METRICS, compare_metric, experiment_scorecard, metric_intervals, metric_table
 
 COLUMNS = ("experiment_id", "variant", "converted", "revenue", "add_to_cart_events", "pageviews",
            "session_duration_sec", "engagement_score", "is_bounce_proxy")
@@ -59,32 +62,37 @@ def test_session_depth_equals_avg_pageviews(spark):
 
 
 def _interval_reference(control, treatment, z):
-    """Brute-force interval of one metric from plain Python lists (None skipped)."""
-    from statistics import fmean, variance
-
-    c = [v for v in control if v is not None]
-    t = [v for v in treatment if v is not None]
-    lift = fmean(t) - fmean(c)
-    if len(c) < 2 or len(t) < 2:
+    """Interval from plain lists of each user's values: the mean is a ratio of user totals."""
+    arms = []
+    for users in (control, treatment):
+        totals = [(sum(v), len(v)) for v in users if v]
+        n = sum(c for _, c in totals)
+        mean, k = sum(s for s, _ in totals) / n, len(totals)
+        error = k / (k - 1) * sum((s - mean * c) ** 2 for s, c in totals) / n**2 if k > 1 else None
+        arms.append((mean, error))
+    lift = arms[1][0] - arms[0][0]
+    if None in (arms[0][1], arms[1][1]):
         return lift, None, None, None, None
-    se = (variance(c) / len(c) + variance(t) / len(t)) ** 0.5
+    se = (arms[0][1] + arms[1][1]) ** 0.5
     return lift, se, lift - z * se, lift + z * se, (lift / se if se > 0 else None)
 
 
 def _revenue_rows(spark, groups):
-    rows = [(exp, arm, v) for exp, arms in groups.items() for arm, values in arms.items() for v in values]
-    return spark.createDataFrame(rows, "experiment_id string, variant string, revenue double")
-
+    rows = [
+        (exp, arm, f"{arm}{u}", v)
+        for exp, arms in groups.items()
+        for arm, users in arms.items()
+        for u, values in enumerate(users)
+        for v in [*values, None]
+    ]
+    return spark.createDataFrame(rows, "experiment_id string, variant string, user_pseudo_id string, revenue double")
 
-def test_metric_intervals_match_brute_force(spark):
-    from statistics import NormalDist
-
-    from cohortforge.operators.metrics import metric_intervals
 
+def test_metric_intervals_are_taken_over_users(spark):
     groups = {
-        "a": {"control": [0.0, 3.5, None, 7.25, 1.0], "treatment": [2.0, 9.0, 4.5, None, None, 11.0], "holdout": [50.0]},
-        "b": {"control": [5.0], "treatment": [1.0, 2.0]},  # one control value: no error
-        "c": {"control": [4.0, 4.0], "treatment": [4.0, 4.0, 4.0]},  # zero variance: no z statistic
+        "a": {"control": [[0.0, 3.5], [7.25], [], [1.0]], "treatment": [[2.0, 9.0, 4.5], [11.0]], "holdout": [[50.0]]},
+        "b": {"control": [[5.0, 6.0]], "treatment": [[1.0], [2.0]]},  # one control user: no error
+        "c": {"control": [[4.0], [4.0]], "treatment": [[4.0, 4.0], [4.0]]},  # no spread: no z statistic
     }
     metric = [("primary", "revenue_per_session", "revenue")]
     got = {r.experiment_id: r for r in metric_intervals(_revenue_rows(spark, groups), metric, 0.9).collect()}
@@ -92,17 +100,26 @@ def test_metric_intervals_match_brute_force(spark):
     for exp, arms in groups.items():
         want = _interval_reference(arms["control"], arms["treatment"], z)
         row = got[exp]
-        assert (row.absolute_lift, row.std_error, row.ci_lower, row.ci_upper, row.z_stat) == pytest.approx(
-            want, abs=1e-6
-        )
-        assert row.control_n == sum(v is not None for v in arms["control"])
-        assert row.treatment_n == sum(v is not None for v in arms["treatment"])
+        assert (row.absolute_lift, row.std_error, row.ci_lower, row.ci_upper, row.z_stat) == pytest.approx(want, abs=1e-6)
+        assert row.control_n == sum(map(len, arms["control"]))
     with pytest.raises(ValueError):
         metric_intervals(_revenue_rows(spark, groups), metric, 1.0)
 
 
-def test_metric_intervals_cover_every_mean_metric(spark):
-    from cohortforge.operators.metrics import metric_intervals
+def test_alike_sessions_of_a_user_widen_the_interval(spark):
+    alike = {arm: [[float(u % 3)] * 10 for u in range(30)] for arm in ("control", "treatment")}
+    alone = {arm: [[v] for values in users for v in values] for arm, users in alike.items()}
+    metric = [("primary", "revenue_per_session", "revenue")]
+    wide, narrow = (metric_intervals(_revenue_rows(spark, {"a": g}), metric).first().std_error for g in (alike, alone))
+    assert wide > 3 * narrow
+
+
+def test_lifts_are_null_when_an_arm_is_empty(spark):
+    rows = spark.createDataFrame([("a", "control", 0.0)], "experiment_id string, variant string, revenue double")
+    row = compare_metric(rows, "revenue").first()
+    assert (row.absolute_lift, row.relative_lift, row.treatment_n) == (None, None, 0)
 
-    names = [r.metric_name for r in metric_intervals(_sessions(spark, [0, 0, 10, 30], [0, 10, 20, 60])).collect()]
+
+def test_metric_intervals_cover_every_mean_metric(spark):
+    names = [r.metric_name for r in metric_intervals(_sessions(spark, [0, 0, 10, 30], [0, 10, 20, 60]).withColumn("user_pseudo_id", F.uuid())).collect()]
     assert names == [m[1] for m in MEAN_METRICS]

@@ -39,3 +39,13 @@ def test_scorecard_is_one_aggregate_over_small_tables(spark, sf001):
     plan = _plan(df)
     assert "CartesianProduct" not in plan
     assert plan.count("BroadcastNestedLoopJoin") <= 1
+
+
+def test_history_is_computed_only_where_settings_name_it(spark, sf001, monkeypatch):
+    def refuse(df):
+        raise AssertionError("history is not needed")
+
+    monkeypatch.setattr("cohortforge.operators.cleaning.add_user_history", refuse)
+    assert queries.conversion_rate(spark, sf001).count() > 0
+    with pytest.raises(AssertionError):
+        queries.compare_metric(spark, sf001, "prior_revenue")
