@@ -15,6 +15,7 @@ documents.  The runs form a small plan; one join applies it to the pieces.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Sequence
@@ -29,7 +30,9 @@ from cohortforge.runtime import checkpointed
 
 SEQUENCE_TOKENS, SEPARATOR = 2048, 0
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 900_000
+_LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº")
+_PLAIN = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
 #: Parts that pieces of equal length are ranked in, so that a frequent length needs no single task.
 RANK_PARTS = 256
 
@@ -38,17 +41,40 @@ class WordIds(dict):
     """Token ids of words, as little-endian unsigned 32-bit numbers, looked up once each.
 
     Holds for tokenizers whose tokens never cross white space and that drop it.
+    Words of Latin letters skip the tokenizer's text preparation, which for them
+    only replaces letter by letter, if a trial shows that this gives its ids.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.letters = {}
+        if tokenizer.pre_tokenizer and tokenizer.normalizer:
+            for c in _LETTERS:
+                parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))
+                self.letters[ord(c)] = "".join(p for p, _ in parts)
+        trial = _LETTERS[::3] + _LETTERS[1::3]
+        self.direct = self._letters_only(trial) == self._encoded(trial)
+
+    def _letters_only(self, word: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(word.translate(self.letters))
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+
+    def _encoded(self, word: str) -> bytes:
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
+        return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
-        self[word] = out = b"".join(i.to_bytes(4, "little") for i in ids)
+        plain = _PLAIN.fullmatch(word) if self.direct else None
+        if not plain:
+            out = self._encoded(word)
+        elif plain[2] or not word.islower():
+            out = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
+        else:
+            out = self._letters_only(word)
+        self[word] = out
         return out
 
 
