@@ -1,7 +1,7 @@
 """Tell a text's language by compression.
 
 Each language has a zstandard raw-content dictionary: whole sample texts, one
-after another.  A text is cut into pieces, each piece is compressed with each
+after another.  A text is lower-cased and cut into pieces, each piece is compressed with each
 dictionary, and the language with the smallest total is chosen.  Where the
 runner-up is nearly as small the answer is flagged as rejected.
 """
@@ -21,6 +21,8 @@ PIECE_BYTES = 4096
 LEVEL = 9
 #: Least share by which the best total must undercut the runner-up.
 MIN_MARGIN = 0.005
+#: Characters that a text must have for a margin to tell anything: sizes are whole bytes.
+MIN_MEASURED = 80
 
 
 def train_dictionaries(
@@ -47,7 +49,7 @@ def train_dictionaries(
     for lang, text, _ in chosen.orderBy("lang", "place").toLocalIterator():
         have = samples.get(lang, b"")
         if len(have) < share:
-            samples[lang] = (have + b"\n" + text.encode())[:share]
+            samples[lang] = (have + b"\n" + text.lower().encode())[:share]
     return samples
 
 
@@ -65,7 +67,8 @@ def detect_language(
     order on a tie, and `und` for a text that is null or has no letter, or if
     no language was learned.  score is the share by which that total undercuts
     the runner-up's (1 if there is no other language, 0 for `und`).  rejected
-    is true for `und` and where the score is below `min_margin`.
+    is true for `und` and where the score is below `min_margin`, but not for a
+    text too short to show a margin.
     """
     known = documents.sparkSession.sparkContext.broadcast(sorted(dictionaries.items()))
 
@@ -84,22 +87,24 @@ def detect_language(
             )
 
         def sizes(text: str) -> list[int]:
-            raw = text.encode()
+            raw = text.lower().encode()
             pieces = [raw[i : i + PIECE_BYTES] for i in range(0, len(raw), PIECE_BYTES)]
             return [sum(len(code(p)) for p in pieces) for code in coders]
 
         def detect(texts):
-            langs, scores = [], []
+            langs, scores, rejected = [], [], []
             for text in strings(texts):
                 if not coders or not any(map(str.isalpha, text)):
                     langs.append(UNKNOWN)
                     scores.append(0.0)
+                    rejected.append(True)
                     continue
                 totals = sizes(text)
                 best = min(totals)
                 langs.append(names[totals.index(best)])
                 scores.append(1 - best / sorted(totals)[1] if len(totals) > 1 else 1.0)
-            return [langs, scores, [lang == UNKNOWN or s < min_margin for lang, s in zip(langs, scores)]]
+                rejected.append(scores[-1] < min_margin and len(text) >= MIN_MEASURED)
+            return [langs, scores, rejected]
 
         return detect
 

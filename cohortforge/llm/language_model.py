@@ -36,6 +36,8 @@ ROUNDS = 6
 FREQUENT_WORDS = 200_000
 #: Distinct words that a task counts before it hands the counts on.
 HELD_WORDS = 500_000
+#: Texts whose tokens are held at once.
+BATCH_TEXTS = 1000
 #: Added to observed and expected counts of a feature in a gradient update.
 PRIOR = 0.5
 END = b"\n"
@@ -107,8 +109,9 @@ def _count(texts: DataFrame) -> DataFrame:
             )
             words.clear()
 
-        for batch in batches:
-            lists = [tokens_of(x) for x in utf8(batch.column(0))]
+        parts = (b.column(0).slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS))
+        for part in parts:
+            lists = [tokens_of(x) for x in utf8(part)]
             flat = [w for tokens in lists for w in tokens]
             if flat:
                 words.update(flat)
@@ -202,7 +205,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, text_col: str = "tex
 
     name, row = free_name(documents, "lm"), free_name(documents, "row")
     fields = "n_tokens bigint, n_known bigint, counted double, classes double, rare array<binary>"
-    made = with_results(documents, [text_col], start, fields, name, keep).withColumn(row, F.monotonically_increasing_id())
+    made = with_results(documents, [text_col], start, fields, name, keep, BATCH_TEXTS).withColumn(row, F.monotonically_increasing_id())
     made = checkpointed(made, "scored_tokens")
     rare = made.select(F.col(row).alias("at"), F.explode(f"{name}.rare").alias("word")).join(model.words.select("word", "n"), "word")
     rare = rare.groupBy("at").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1.0)).alias("logs"))

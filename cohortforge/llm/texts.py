@@ -31,13 +31,14 @@ def with_results(
     fields: str,
     name: str,
     keep: Sequence[str] | None = None,
+    rows_at_once: int = 10_000,
 ) -> DataFrame:
     """`df` with a struct column `name` of `fields` (a DDL string).
 
     `start` runs once per task and returns the function that turns the Arrow
     arrays of `inputs` into one array or list per field.  `keep` names the
     columns that stay (all by default); columns used only as input are not
-    sent back from Python.
+    sent back from Python.  `start`'s function gets at most `rows_at_once` rows.
     """
     keep = list(df.columns if keep is None else keep)
     sent = keep + [c for c in inputs if c not in keep]
@@ -51,7 +52,8 @@ def with_results(
 
         kinds = [to_arrow_type(f.dataType) for f in struct.fields]
         function = start()
-        for batch in batches:
+        parts = (b.slice(at, rows_at_once) for b in batches for at in range(0, b.num_rows, rows_at_once))
+        for batch in parts:
             made = function(*[batch.column(i) for i in places])
             arrays = [a if isinstance(a, pa.Array) else pa.array(a, k) for a, k in zip(made, kinds)]
             result = pa.StructArray.from_arrays(arrays, names=struct.names)
