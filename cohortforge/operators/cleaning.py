@@ -8,6 +8,8 @@ be text (session extracts) or already typed (sessions built from events).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,11 +158,11 @@ def normalize_categoricals(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_sessions(raw: DataFrame, stored_ids: bool = False) -> DataFrame:
+def typed_sessions(raw: DataFrame, stored_ids: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """All 14 columns typed, measures filled and categoricals normalised.
 
     Missing-value text such as `NA` in session ids becomes null, unless
-    `stored_ids` asks for them as they are.
+    `stored_ids` asks for them as they are.  Columns in `keep` stay verbatim.
     """
     upper = dict(CATEGORICAL_CASE)
     cols = {
@@ -175,26 +177,28 @@ def typed_sessions(raw: DataFrame, stored_ids: bool = False) -> DataFrame:
         cols[c] = F.coalesce(_count(raw, c), F.lit(0).cast("bigint"))
     for c in upper:
         cols[c] = normalize_category(F.col(c), upper[c])
-    return raw.select(*[cols[c].alias(c) for c in SESSION_COLUMNS])
+    return raw.select(*[cols[c].alias(c) for c in SESSION_COLUMNS], *keep)
 
 
-def dedup_sessions(typed: DataFrame) -> DataFrame:
+def dedup_sessions(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (user, session id), nulls equal: the earliest fragment.
 
     "Earliest" is the minimum of a struct of (is-null flag, value) pairs in
     `FRAGMENT_ORDER`, which sorts each column ascending with nulls last.  As
     an aggregate it combines map-side, so a group of many copies collapses
-    before the shuffle instead of landing whole in one task.
+    before the shuffle instead of landing whole in one task.  Columns in `keep`
+    are compared last.
     """
+    order = (*FRAGMENT_ORDER, *keep)
     parts = []
-    for c in FRAGMENT_ORDER:
+    for c in order:
         parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
     first = typed.groupBy("user_pseudo_id", "session_id").agg(F.min(F.struct(*parts)).alias("_first"))
     return first.select(
         "user_pseudo_id",
         "session_id",
-        *[F.col(f"_first.{c}").alias(c) for c in FRAGMENT_ORDER],
-    ).select(*SESSION_COLUMNS)
+        *[F.col(f"_first.{c}").alias(c) for c in order],
+    ).select(*SESSION_COLUMNS, *keep)
 
 
 def add_session_features(df: DataFrame) -> DataFrame:
@@ -215,13 +219,20 @@ def add_session_features(df: DataFrame) -> DataFrame:
     )
 
 
-def session_features(raw: DataFrame) -> DataFrame:
-    """The clean table without the columns that need a user's earlier sessions."""
-    require_columns(raw)
-    deduped = dedup_sessions(typed_sessions(raw))
-    return add_session_features(deduped).select(*[c for c in CLEAN_COLUMNS if c not in HISTORY_COLUMNS])
+def session_features(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The clean table without the columns that need a user's earlier sessions.
+
+    `keep` names further columns of `raw` that stay as they are, to stratify or
+    segment by; their names must not be those of clean columns.
+    """
+    require_columns(raw, (*SESSION_COLUMNS, *keep))
+    taken = [c for c in keep if c in CLEAN_COLUMNS]
+    if taken:
+        raise ValueError(f"columns to keep have names of clean columns: {taken}")
+    deduped = dedup_sessions(typed_sessions(raw, keep=keep), keep)
+    return add_session_features(deduped).select(*[c for c in CLEAN_COLUMNS if c not in HISTORY_COLUMNS], *keep)
 
 
-def clean_sessions(raw: DataFrame) -> DataFrame:
-    """Raw session rows (text or typed) to the 23-column clean table."""
-    return add_user_history(session_features(raw)).select(*CLEAN_COLUMNS)
+def clean_sessions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw session rows (text or typed) to the 23-column clean table, and the columns in `keep`."""
+    return add_user_history(session_features(raw, keep)).select(*CLEAN_COLUMNS, *keep)

@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.operators.assignment import CONTROL, TREATMENT
+from cohortforge.operators.assignment import CONTROL, TREATMENT, assign_variants, sessions_in_window, user_strata, valid_experiments
 
 # (tier, metric name, session column averaged), in scorecard order.
 MEAN_METRICS = (
@@ -62,6 +62,8 @@ def metric_table(
     metrics: Sequence[tuple[str, str, str]] = MEAN_METRICS,
     volatility: bool = True,
     group_cols: Sequence[str] = ("experiment_id",),
+    digits: int | None = ROUND_DIGITS,
+    undefined: bool = False,
 ) -> DataFrame:
     """Rows of (group..., tier, metric_name, means, lifts, arm sizes).
 
@@ -69,8 +71,9 @@ def metric_table(
     session of the arm; other variant labels are ignored.  Both lifts are null
     when an arm is empty; else relative lift is 0 when the control mean is 0.  Revenue volatility holds the sample
     deviation of revenue over sessions with revenue > 0 and their counts;
-    its row is dropped when an arm has no such session.  Values are rounded
-    half to even after the lifts are computed.
+    its row is dropped when an arm has no such session, unless `undefined` asks
+    for it.  Values are rounded half to even to `digits` decimals, if given,
+    after the lifts are computed.
     """
     group_cols = list(group_cols)
     ctrl, treat = _arm(CONTROL), _arm(TREATMENT)
@@ -93,21 +96,26 @@ def metric_table(
         )
     stats = sessions.groupBy(*group_cols).agg(*aggs)
     rows = stats.select(*group_cols, F.inline(F.array(*entries)))
-    rows = rows.where(~F.col("_volatility") | ((F.col("control_n") > 0) & (F.col("treatment_n") > 0)))
+    if not undefined:
+        rows = rows.where(~F.col("_volatility") | ((F.col("control_n") > 0) & (F.col("treatment_n") > 0)))
     c, t = F.col("control_mean"), F.col("treatment_mean")
     absolute = t - c
     relative = F.when(
         F.col("_volatility"), F.when(c > 0, F.try_divide(absolute, c)).otherwise(F.lit(0.0))
     ).otherwise(F.when(absolute.isNull(), None).when(c == 0, F.lit(0.0)).otherwise(F.try_divide(absolute, c)))
+
+    def shown(value: Column) -> Column:
+        return value if digits is None else F.bround(value, digits)
+
     rounded = rows.select(
         *group_cols,
         "_order",
         "tier",
         "metric_name",
-        F.bround(c, ROUND_DIGITS).alias("control_mean"),
-        F.bround(t, ROUND_DIGITS).alias("treatment_mean"),
-        F.bround(absolute, ROUND_DIGITS).alias("absolute_lift"),
-        F.bround(relative, ROUND_DIGITS).alias("relative_lift"),
+        shown(c).alias("control_mean"),
+        shown(t).alias("treatment_mean"),
+        shown(absolute).alias("absolute_lift"),
+        shown(relative).alias("relative_lift"),
         F.col("control_n").cast("bigint").alias("control_n"),
         F.col("treatment_n").cast("bigint").alias("treatment_n"),
     )
@@ -119,6 +127,47 @@ def experiment_scorecard(assigned: DataFrame) -> DataFrame:
     return metric_table(assigned).select("experiment_id", "tier", *RESULT_COLUMNS)
 
 
+def scorecard_by_tier(scorecard: DataFrame) -> DataFrame:
+    """One row per experiment with a list of metrics per tier, in scorecard order."""
+    names = F.array(*[F.lit(name) for _, name, _ in MEAN_METRICS], F.lit(VOLATILITY_METRIC[1]))
+    entry = F.struct(F.array_position(names, F.col("metric_name")).alias("place"), F.struct(*RESULT_COLUMNS).alias("entry"))
+
+    def listed(tier: str) -> Column:
+        # At most nine rows an experiment.
+        rows = F.array_sort(F.collect_list(F.when(F.col("tier") == tier, entry)))
+        return F.transform(rows, lambda r: r["entry"]).alias(tier)
+
+    return scorecard.groupBy("experiment_id").agg(*[listed(t) for t in ("primary", "secondary", "guardrail")])
+
+
+def stratum_lifts(sessions: DataFrame, configs: DataFrame, column: str) -> DataFrame:
+    """Enrol each valid experiment stratified by `column` alone and compare conversion within its values.
+
+    Sessions are summed per user before the arms are joined.
+    """
+    valid = valid_experiments(configs).withColumn("stratify_by", F.array(F.lit(column)))
+    windowed = sessions_in_window(sessions, valid)
+    arms = assign_variants(user_strata(windowed, [column]), valid)
+    converted = windowed.groupBy("experiment_id", "user_pseudo_id").agg(F.sum("converted").alias("converted"))
+    aggregates = []
+    for arm in (CONTROL, TREATMENT):
+        own = _arm(arm)
+        rate = F.try_divide(F.sum(F.when(own, F.col("converted"))), F.sum(F.when(own, F.col("sessions"))))
+        aggregates.append(rate.alias(f"{arm}_rate"))
+    c, t = F.col("control_rate"), F.col("treatment_rate")
+    return (
+        arms.join(converted, ["experiment_id", "user_pseudo_id"])
+        .groupBy("experiment_id", "stratum")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count_if(_arm(TREATMENT)).alias("treated_users"),
+            F.sum("sessions").alias("sessions"),
+            *aggregates,
+        )
+        .withColumn("relative_lift", F.when((t - c).isNull(), None).when(c == 0, 0.0).otherwise(F.try_divide(t - c, c)))
+    )
+
+
 def compare_metric(assigned: DataFrame, column: str = "pageviews", metric_name: str | None = None) -> DataFrame:
     """Compare any numeric session column between the arms of each experiment."""
     name = metric_name or column

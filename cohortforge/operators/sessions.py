@@ -8,6 +8,8 @@ the earliest of them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,16 +96,40 @@ def project_event_fields(events: DataFrame) -> DataFrame:
     return events.select(*_event_fields())
 
 
-def flatten_sessions(events: DataFrame, session_key: str = SESSION_ID_PARAM) -> DataFrame:
+def require_field(events: DataFrame, field: str) -> None:
+    """An error names `field` (dots lead into structs) if the events lack it."""
+    kind = events.schema
+    for part in field.split("."):
+        if not isinstance(kind, T.StructType) or part not in kind.fieldNames():
+            raise ValueError(f"unknown event field: {field}")
+        kind = kind[part].dataType
+
+
+def _first_value(name: str) -> Column:
+    """The value of the earliest event; on ties the smallest, nulls last."""
+    time, value = F.col("event_timestamp"), F.col(name)
+    first = F.struct(time.isNull().alias("a"), time.alias("b"), value.isNull().alias("c"), value.alias("value"))
+    return F.min(first)["value"].alias(name)
+
+
+def flatten_sessions(
+    events: DataFrame, session_key: str = SESSION_ID_PARAM, carried: Mapping[str, str] | None = None
+) -> DataFrame:
     """Group events into raw session rows.
 
     Text is kept verbatim and null is its own group value.  Repeated event
     rows each count.  The aggregate is split into partial and final steps,
     so even the busiest visitor's rows are combined map-side before the
-    shuffle on the seven keys.
+    shuffle on the seven keys.  `carried` names further columns and the event
+    fields whose value on the session's first event they hold.
     """
+    carried = carried or {}
+    for field in carried.values():
+        require_field(events, field)
     flat = events.select(
-        *_event_fields(), event_param_int(F.col("event_params"), session_key).alias("session_id")
+        *_event_fields(),
+        event_param_int(F.col("event_params"), session_key).alias("session_id"),
+        *[F.col(field).alias(name) for name, field in carried.items()],
     )
     name = F.col("event_name")
     return flat.groupBy(*GROUP_KEYS).agg(
@@ -114,4 +140,5 @@ def flatten_sessions(events: DataFrame, session_key: str = SESSION_ID_PARAM) ->
         F.count_if(name == ADD_TO_CART_EVENT).alias("add_to_cart_events"),
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
-    ).select(*RAW_SESSION_SCHEMA.fieldNames())
+        *[_first_value(name) for name in carried],
+    ).select(*RAW_SESSION_SCHEMA.fieldNames(), *carried)

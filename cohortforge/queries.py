@@ -8,16 +8,21 @@ tables put them in a new folder under the session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cohortforge.definitions import EXAMPLE_EFFECTS, Effect, Experiment, effect_table, experiment_table
 from cohortforge.functions import features as feat
 from cohortforge.functions.parsing import parse_day
 from cohortforge.operators import assignment as asg
 from cohortforge.operators import effects as fx
+from cohortforge.operators import exposures as exposed
 from cohortforge.operators import metrics as met
 from cohortforge.operators import profiling as prof
+from cohortforge.operators import redraws as draw
 from cohortforge.operators.cleaning import (
     CLEAN_SESSION_SCHEMA,
     HISTORY_COLUMNS,
@@ -29,21 +34,24 @@ from cohortforge.operators.cleaning import (
     session_features,
     typed_sessions,
 )
+from cohortforge.operators.planning import detectable_effects
 from cohortforge.operators.sessions import extract_event_param as param_transform
 from cohortforge.operators.sessions import flatten_sessions as flatten_transform
 from cohortforge.operators.sessions import project_event_fields as project_transform
 from cohortforge.plans import experiments as plans
 from cohortforge.plans import ingest
+from cohortforge.plans.exposures import settle_exposures
 from cohortforge.runtime import checkpointed, scratch_path
 from cohortforge.sources import events as ev
 from cohortforge.sources.sinks import (
     as_text,
     read_by_day,
     read_sessions_csv,
+    replace_json,
     write_by_day,
     write_sessions_csv,
 )
-from cohortforge.sources.tables import read_effect_plans, read_experiment_configs, read_session_extracts
+from cohortforge.sources.tables import read_effect_plans, read_experiment_configs, read_exposures, read_session_extracts
 from cohortforge.streaming.sessions import stream_event_sessions as stream_job
 
 DEFAULT_DAY_RANGE = ("20251101", "20251130")
@@ -507,6 +515,58 @@ def metric_confidence_intervals(spark: SparkSession, data_dir: str, confidence:
     )
 
 
+def scorecard_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard as JSON, one object per experiment with a list of metrics per tier."""
+    return replace_json(met.scorecard_by_tier(experiment_scorecard(spark, data_dir)), scratch_path(spark, "scorecard_json"))
+
+
+def custom_column_lifts(spark: SparkSession, data_dir: str, field: str = "device.operating_system") -> DataFrame:
+    """Conversion by arm within the values of an event field, after enrolment stratified by it."""
+    name = "carried_field"
+    raw = flatten_transform(_events(spark, data_dir), carried={name: field})
+    sessions = session_features(raw, [name]).select("user_pseudo_id", "event_date", "converted", name)
+    return met.stratum_lifts(checkpointed(sessions, "carried_sessions"), _configs(spark, data_dir), name)
+
+
+def plan_experiment(
+    spark: SparkSession, data_dir: str, experiment: Experiment = Experiment(), effects: Sequence[Effect] = EXAMPLE_EFFECTS
+) -> DataFrame:
+    """Which of the planned effects the experiment could detect, judged from past sessions."""
+    configs, plan = experiment_table(spark, experiment), effect_table(spark, experiment, effects)
+    history = _names_history(configs, plan)
+    return detectable_effects(_clean(spark, data_dir) if history else _features(spark, data_dir), configs, plan)
+
+
+# Arms that visitors were shown
+
+
+def resolve_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = read_exposures(spark, _path(data_dir, "experiment_exposures"))
+    return settle_exposures(log, _configs(spark, data_dir), scratch_path(spark, "exposures"))
+
+
+def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the arm sizes that were logged fit the configured split."""
+    valid, sessions = asg.valid_experiments(_configs(spark, data_dir)), _sessions(spark, data_dir)
+    strata = asg.user_strata(asg.sessions_in_window(sessions, valid), asg.strata_columns(valid, sessions))
+    return exposed.sample_ratio_mismatch(resolve_exposures(spark, data_dir), strata, valid)
+
+
+def cuped_adjusted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifts per user with less variance, by adjusting for each user's sessions before the start."""
+    results = exposed.results_and_history(_features(spark, data_dir), resolve_exposures(spark, data_dir), _configs(spark, data_dir))
+    return exposed.history_adjusted_lifts(checkpointed(results, "user_results"))
+
+
+def experiment_readout(spark: SparkSession, data_dir: str, redraws: int = 1000) -> DataFrame:
+    """Configured metrics by the arm that was shown; metric names that are unknown are written as a table."""
+    configs = asg.valid_experiments(_configs(spark, data_dir))
+    checkpointed(draw.configured_metrics(configs).where("not known"), "unknown_metrics")
+    windowed = asg.sessions_in_window(_features(spark, data_dir), configs)
+    sessions = checkpointed(asg.attach_variants(windowed, resolve_exposures(spark, data_dir)), "exposed_sessions")
+    return draw.experiment_readout(sessions, configs, redraws)
+
+
 # End to end
 
 

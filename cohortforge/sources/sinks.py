@@ -89,3 +89,9 @@ def read_sessions_csv(spark: SparkSession, path: str, columns=SESSION_COLUMNS) -
 def as_text(df: DataFrame) -> DataFrame:
     """Render every column as text: integers in decimal, doubles shortest."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
+def replace_json(df: DataFrame, path: str) -> DataFrame:
+    """Make `df` the content of `path`, one JSON object a row with nulls written out, and read it back."""
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)

@@ -50,6 +50,15 @@ EFFECT_PLAN_SCHEMA = T.StructType(
     ]
 )
 
+EXPOSURE_SCHEMA = T.StructType(
+    [
+        T.StructField("experiment_id", T.StringType()),
+        T.StructField("user_pseudo_id", T.StringType()),
+        T.StructField("variant", T.StringType()),
+        T.StructField("exposed_at", T.LongType()),
+    ]
+)
+
 
 def read_session_extracts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Session extracts with every column as text.
@@ -65,6 +74,7 @@ def read_session_extracts(spark: SparkSession, path: str, fmt: str = "parquet")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True)
+            .option("escape", '"')
             .csv(path)
         )
     return spark.read.format(fmt).load(path)
@@ -76,3 +86,7 @@ def read_experiment_configs(spark: SparkSession, path: str) -> DataFrame:
 
 def read_effect_plans(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EFFECT_PLAN_SCHEMA).parquet(path)
+
+
+def read_exposures(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(EXPOSURE_SCHEMA).parquet(path)
