@@ -33,6 +33,9 @@ MIN_EVIDENCE = 20.0
 #: Weight, in pairs, of a character's overall share beside its share after the character before.
 BACKOFF = 20.0
 
+#: Texts held as Python strings or character codes at once; codes take eight times a text's size.
+ROWS_AT_ONCE = 256
+
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SIZE = len(_SYMBOLS) + 1
 _CODES = np.zeros(256, np.int64)
@@ -78,7 +81,7 @@ def labelled_samples(documents: DataFrame, text_col: str = "text") -> DataFrame:
 
         return split
 
-    made = with_results(documents, [text_col], start, "random array<string>, ordinary array<string>", "sample", [])
+    made = with_results(documents, [text_col], start, "random array<string>, ordinary array<string>", "sample", [], ROWS_AT_ONCE)
     return made.select("sample.*")
 
 
@@ -92,8 +95,10 @@ def train_randomness(samples: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros((2, _SIZE * _SIZE), np.int64)
         for batch in batches:
-            for k in (0, 1):
-                total[k] += pair_counts([x or "" for x in batch.column(k).flatten().to_pylist()])
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                for k in (0, 1):
+                    total[k] += pair_counts([x or "" for x in part.column(k).flatten().to_pylist()])
         label, pair = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(pair), pa.array(total[label, pair])], ["l", "p", "n"])
 
@@ -156,7 +161,7 @@ def find_secrets(
 
         return scan
 
-    return with_results(documents, [text_col], start, f"spans {_SPANS}, clean_text string", name, keep)
+    return with_results(documents, [text_col], start, f"spans {_SPANS}, clean_text string", name, keep, ROWS_AT_ONCE)
 
 
 def redact(text: str | None, spans: list[tuple[int, int, str]], mark: str) -> str | None:
