@@ -29,8 +29,10 @@ from cohortforge.llm.texts import free_name, strings, with_results
 from cohortforge.runtime import checkpointed
 
 SEQUENCE_TOKENS, SEPARATOR = 2048, 0
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 900_000
+#: Words whose ids a task remembers; a word takes about 200 bytes.
+REMEMBERED_WORDS = 300_000
+#: Texts held as Python strings at once.
+TEXTS_AT_ONCE = 256
 _LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº")
 _PLAIN = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
 #: Parts that pieces of equal length are ranked in, so that a frequent length needs no single task.
@@ -107,7 +109,7 @@ def tokenised_pieces(
         return cut
 
     name = free_name(documents, "cut")
-    rows = with_results(documents, [text_col], start, "pieces array<struct<length:bigint,ids_crc32:bigint>>", name, list(keep))
+    rows = with_results(documents, [text_col], start, "pieces array<struct<length:bigint,ids_crc32:bigint>>", name, list(keep), TEXTS_AT_ONCE)
     pieces = rows.select(*[rows[c] for c in keep], F.posexplode(rows[name].pieces).alias("piece", "_part"))
     return pieces.select(*keep, "piece", (F.col("piece").cast("bigint") * sequence_tokens).alias("start"), "_part.*")
 
