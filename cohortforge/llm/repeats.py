@@ -33,6 +33,8 @@ _POWERS: dict[int, np.ndarray] = {}
 #: Place and number of windows of a span share one number: the lowest bits hold the number and a mark.
 _SHIFT, _KNOWN, _COUNT = 9, 256, 255
 LAST_ID = (1 << 63) - 1
+#: Most spans of one phrase that are kept between batches.
+_WAITING = 1 << 20
 #: The highest bits of a span hold part of the text's hash, which tells texts with one id apart.
 _MARK_SHIFT, _MARK_BITS = 41, 22
 
@@ -146,39 +148,41 @@ def _places(spans: np.ndarray) -> np.ndarray:
 
 def _later_copies(batches):
     """From rows sorted by trigger, content and document: spans repeated from an
-    earlier document (open false), and the first of each of several different
-    phrases with one trigger (open true).  Keeps one row in memory between batches."""
-    held = None  # the last different phrase: trigger, content, document, span, whether it is given out
+    earlier document (open false), and, where different phrases share a trigger,
+    all of each one's first document (open true), which may hold a phrase more than once.
+
+    Spans of the last phrase wait for the next batch to show whether its trigger
+    is shared.  If more than `_WAITING` wait, they are given out as if it were,
+    which costs a comparison but changes no result."""
+    held, waiting = None, []  # the last phrase: trigger, content, first document, whether its spans are given out
     for batch in batches:
         key, content, doc, span = (c.to_numpy() for c in batch.columns)
         if not len(key):
             continue
         new = np.concatenate([[held is None or (key[0], content[0]) != held[:2]], (key[1:] != key[:-1]) | (content[1:] != content[:-1])])
         starts = np.flatnonzero(new)
-        group = np.cumsum(new)
+        group = np.cumsum(new)  # 0 goes on with the last phrase of the batch before
         firsts = np.concatenate([[held[2] if held else 0], doc[starts]])
-        known = (span & _KNOWN) > 0
-        copied = (doc > firsts[group]) | known
-        one = [starts, key[starts]]
-        shared = np.zeros(len(starts), bool)
-        shared[1:] = one[1][1:] == one[1][:-1]
-        out_doc, out_span = [doc[copied]], [span[copied]]
-        if held and len(starts) and one[1][0] == held[0]:
-            shared[0] = True
-            if not held[4]:
-                out_doc.append([held[2]])
-                out_span.append([held[3]])
-        either = shared.copy()
-        either[:-1] |= shared[1:]
-        either &= ~known[starts]
-        out_doc.append(doc[starts[either]])
-        out_span.append(span[starts[either]])
-        if len(starts):
-            i = starts[-1]
-            held = (key[i], content[i], doc[i], span[i], bool(either[-1]) or bool(known[i]))
-        docs, spans = np.concatenate(out_doc).astype(np.int64), np.concatenate(out_span).astype(np.int64)
-        opened = np.arange(len(docs)) >= int(copied.sum())
-        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(spans), pa.array(opened)], ["doc", "span", "open"])
+        copied = (doc > firsts[group]) | ((span & _KNOWN) > 0)
+        triggers = np.concatenate([[held[0] if held else 0], key[starts]])
+        alike = triggers[1:] == triggers[:-1]
+        if held is None:
+            alike[0] = False
+        shared = np.concatenate([[held is not None and held[3]], alike])
+        shared[:-1] |= alike
+        last = span[~copied & (group == len(starts))]
+        shared[-1] |= len(last) + (0 if len(starts) else sum(map(len, waiting))) > _WAITING
+        opened = ~copied & shared[group]
+        before = np.concatenate([np.empty(0, np.int64), *waiting]) if shared[0] else np.empty(0, np.int64)
+        if shared[0] or len(starts):
+            waiting = []
+        if not shared[-1]:
+            waiting.append(last)
+        docs = np.concatenate([doc[copied], np.full(len(before), firsts[0]), doc[opened]])
+        spans = np.concatenate([span[copied], before, span[opened]])
+        held = (key[-1], content[-1], firsts[-1], bool(shared[-1]))
+        marks = np.arange(len(docs)) >= int(copied.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(spans), pa.array(marks)], ["doc", "span", "open"])
 
 
 def _sorted_copies(rows: DataFrame) -> DataFrame:
