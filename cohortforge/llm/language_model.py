@@ -1,14 +1,21 @@
 """Score texts with a hashed maximum-entropy language model.
 
 Each word belongs to a class, found from its spelling alone.  A word's
-probability is that of its class after the two classes before it, times the
-word's share of its class (the maximum-entropy answer for single words).  The
-class model is a softmax over hashed features: the class before, the two before
-together, and, skipping one, the class before that.
+probability is that of its class after the two classes before it, times its own
+within the class after the two words before it.  Both use hashed features: the
+class or word before, the two before together, and, skipping one, that before.
+
+The class model is a softmax.  Within a class the softmax is a binary tree: the
+bits of a word's hash lead from the class to a leaf, and at each node the
+features shift the log-odds that word counts alone would give.  The tree has
+more leaves than there are known words, up to a bound; words that meet in one
+share it by counts.
+Tree and feature table grow with the corpus.
 
 One pass over the training texts counts words and class triples, and Spark
 sums them.  The class model is then trained by gradient updates that tasks
-compute over their share of the triples.  For scoring, each task turns the
+compute over their share of the triples, the word model by updates that they
+compute over their share of the texts.  For scoring, each task turns the
 weights into class probabilities per context once and looks them up for a
 batch of tokens at a time.  Counts of the most frequent words are sent to the
 tasks; those of all others are joined by Spark.
@@ -22,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +48,14 @@ HELD_WORDS = 500_000
 BATCH_TEXTS = 1000
 #: Added to observed and expected counts of a feature in a gradient update.
 PRIOR = 0.5
+#: Gradient updates of the word model; each reads all training texts.
+WORD_ROUNDS = 2
+#: Pull of a word feature's weight towards zero: the inverse variance of its Gaussian prior.
+WORD_PRIOR = 16.0
+#: Least and most levels of a class's tree, and bits of a place in the table of word features.
+LEAST_LEVELS, MOST_LEVELS, TABLE_BITS = 8, 16, (12, 24)
+#: Weights whose gradients travel as one row.
+PART = 1 << 12
 END = b"\n"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -49,27 +65,77 @@ def tokens_of(text: bytes) -> list[bytes]:
     return [*text.translate(_LOWER).split(), END]
 
 
-class WordClasses(dict):
-    """Class of each word: 0 for the end, else a hash of a short word or a long one's ending."""
+class WordCodes(dict):
+    """Hash and class of each word as one number, hash * CLASSES + class.
+
+    The class is 0 for the end, else a hash of a short word or a long one's ending.
+    """
 
     def __missing__(self, word: bytes) -> int:
         out = 0 if word == END else 1 + zlib.crc32(word if len(word) <= 3 else b"-" + word[-2:]) % (CLASSES - 1)
+        out += zlib.crc32(word) * CLASSES
         if len(self) < HELD_WORDS:
             self[word] = out
         return out
 
 
-def _contexts(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each token the two classes before it as one number; texts begin after two ends."""
-    before = np.concatenate([[0], classes[:-1]])
-    second = np.concatenate([[0, 0], classes[:-2]])[: len(classes)]
+def _before(values: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the value before it and the one before that; texts begin after two zeros."""
+    before = np.concatenate([[0], values[:-1]])
+    second = np.concatenate([[0, 0], values[:-2]])[: len(values)]
     starts = np.concatenate([[0], ends[:-1]])
-    second[starts] = 0
-    later = starts[starts + 1 < len(classes)] + 1
+    before[starts] = second[starts] = 0
+    later = starts[starts + 1 < len(values)] + 1
     second[later] = 0
+    return before, second
+
+
+def _contexts(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each token the two classes before it as one number."""
+    before, second = _before(classes, ends)
     return second * CLASSES + before
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = x * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def tree_odds(leaves: np.ndarray) -> np.ndarray:
+    """Log-odds of each node's upper half by counts alone.
+
+    `leaves` has each class's counts by leaf.  A class's node of level k whose
+    words' hashes begin with the k bits x is at 2**k + x.
+    """
+    odds, sums = np.zeros(leaves.shape, np.float32), leaves
+    while sums.shape[1] > 1:
+        half = sums.shape[1] // 2
+        odds[:, half : 2 * half] = np.log(sums[:, 1::2] / sums[:, ::2])
+        sums = sums[:, ::2] + sums[:, 1::2]
+    return odds
+
+
+def branches(codes: np.ndarray, ends: np.ndarray, odds: np.ndarray, weights: np.ndarray):
+    """For each level of the trees: whether tokens take the upper half, its log-odds, and the places of the weights used."""
+    before, second = (x.astype(np.uint64) for x in _before(codes, ends))
+    features = np.stack([_mixed(before + np.uint64(1)), _mixed(second + np.uint64(1 << 40)), _mixed(_mixed(second) + before)])
+    shift = np.uint64(64 - (len(weights).bit_length() - 1))
+    size, flat = odds.shape[1], odds.reshape(-1)
+    first, hashes = codes % CLASSES * size, codes // CLASSES
+    for level in range(size.bit_length() - 1):
+        node = first + (1 << level) + (hashes >> (32 - level))
+        places = ((features + node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> shift).view(np.int64)
+        yield (hashes >> (31 - level)) & 1, flat[node] + weights[places].sum(axis=0), places
+
+
+def word_log_probabilities(codes: np.ndarray, ends: np.ndarray, odds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Natural-log probability of each token's leaf within its class."""
+    inverse = np.ones(len(codes))
+    for upper, z, _ in branches(codes, ends, odds, weights):
+        inverse *= 1 + np.exp(np.clip(np.where(upper, -z, z), -40, 40))
+    return -np.log(inverse)
+
+
 def feature_rows() -> np.ndarray:
     """The hashed features of each context."""
     second, before = np.divmod(np.arange(CLASSES * CLASSES), CLASSES)
@@ -92,19 +158,20 @@ class LanguageModel:
     words: DataFrame
     tokens: int
     distinct: int
-    class_sizes: np.ndarray
+    leaves: np.ndarray
+    word_weights: np.ndarray
 
 
 def _count(texts: DataFrame) -> DataFrame:
-    """word, cell, n: counts of words (cell is the class) and of class triples (word is null)."""
+    """word, cell, n: counts of words (cell is the word's code) and of class triples (word is null)."""
 
     def run(batches):
-        words, triples, classes = Counter(), np.zeros(CLASSES**3, np.int64), WordClasses()
+        words, triples, codes = Counter(), np.zeros(CLASSES**3, np.int64), WordCodes()
 
         def counted():
             keys = list(words)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array([classes[w] for w in keys], pa.int64()), pa.array(list(words.values()), pa.int64())],
+                [pa.array(keys, pa.binary()), pa.array([codes[w] for w in keys], pa.int64()), pa.array(list(words.values()), pa.int64())],
                 ["word", "cell", "n"],
             )
             words.clear()
@@ -115,7 +182,7 @@ def _count(texts: DataFrame) -> DataFrame:
             flat = [w for tokens in lists for w in tokens]
             if flat:
                 words.update(flat)
-                own = np.fromiter(map(classes.__getitem__, flat), np.int64, len(flat))
+                own = np.fromiter(map(codes.__getitem__, flat), np.int64, len(flat)) % CLASSES
                 cells = _contexts(own, np.cumsum([len(x) for x in lists])) * CLASSES + own
                 triples += np.bincount(cells, minlength=CLASSES**3)
             if len(words) > HELD_WORDS:
@@ -130,13 +197,67 @@ def _count(texts: DataFrame) -> DataFrame:
     return checkpointed(counts.groupBy("word", "cell").agg(F.sum("n").alias("n")), "token_counts")
 
 
+def _leaf_counts(words: DataFrame, distinct: int) -> np.ndarray:
+    """Tokens and distinct words of each leaf, and one unseen word spread over each class's leaves."""
+    levels = min(MOST_LEVELS, max(LEAST_LEVELS, (distinct // CLASSES).bit_length() + 1))
+    leaf = F.col("cell") % CLASSES * (1 << levels) + F.shiftright(F.floor(F.col("cell") / CLASSES), 32 - levels)
+    leaves = np.full(CLASSES << levels, 0.5**levels)
+    # At most CLASSES << MOST_LEVELS rows reach the driver.
+    found = words.groupBy(leaf.cast("int").alias("leaf")).agg((F.sum("n") + F.count("*")).alias("n")).toArrow()
+    leaves[found["leaf"].to_numpy()] += found["n"].to_numpy()
+    return leaves.reshape(CLASSES, -1)
+
+
+def _train_words(texts: DataFrame, odds: np.ndarray, tokens: int, rounds: int) -> np.ndarray:
+    """Weights of the word features, from gradient updates over all texts."""
+    bits = min(max(tokens.bit_length() - 5, TABLE_BITS[0]), TABLE_BITS[1])
+    weights = np.zeros(1 << bits, np.float32)
+    context = texts.sparkSession.sparkContext
+    # Each task hands on sums as large as the table, so there are as many as can run at once, not one a file.
+    texts = texts.coalesce(2 * context.defaultParallelism)
+    for _ in range(rounds):
+        sent = context.broadcast((odds, weights))
+
+        def gradient(batches, sent=sent):
+            odds, weights = sent.value
+            codes, sums = WordCodes(), np.zeros(len(weights), np.complex64)  # gradient and curvature
+            for part in (b.column(0).slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS)):
+                lists = [tokens_of(x) for x in utf8(part)]
+                own = np.fromiter((codes[w] for tokens in lists for w in tokens), np.int64)
+                if len(own):
+                    for upper, z, places in branches(own, np.cumsum([len(x) for x in lists]), odds, weights):
+                        likely = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
+                        both = np.empty(len(own), np.complex64)
+                        both.real, both.imag = upper - likely, likely * (1 - likely)
+                        for column in places:
+                            np.add.at(sums, column, both)
+            task = TaskContext.get().partitionId()
+            for at in range(0, len(sums), PART):
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([task]), pa.array([sums[at : at + PART].tobytes()])], ["at", "task", "sums"])
+
+        def step(table):
+            at, total = table["at"][0].as_py(), np.zeros(PART, np.complex128)
+            for sums in table.sort_by("task")["sums"].to_pylist():
+                total += np.frombuffer(sums, np.complex64)
+            # Three features share each step, so it can't overshoot.
+            change = (total.real - WORD_PRIOR * sent.value[1][at : at + PART]) / (3 * total.imag + WORD_PRIOR)
+            return pa.table({"at": [at], "change": pa.array([change.astype(np.float32).tobytes()])})
+
+        parts = texts.mapInArrow(gradient, "at bigint, task bigint, sums binary").groupBy("at").applyInArrow(step, "at bigint, change binary")
+        weights = weights.copy()
+        for at, change in parts.collect():
+            weights[at : at + PART] += np.frombuffer(change, np.float32)
+        sent.unpersist()
+    return weights
+
+
 def train_language_model(documents: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> LanguageModel:
     """Learn from all documents; a null text is an empty one, which still has its end."""
     counts = _count(documents.select(text_col))
     words = counts.where("word is not null")
-    sizes = np.zeros((CLASSES, 2), np.int64)
-    for row in words.groupBy("cell").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        sizes[row.cell] = row.n, row.v
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    leaves = _leaf_counts(words, distinct)
+    word_weights = _train_words(documents.select(text_col), tree_odds(leaves), tokens, WORD_ROUNDS)
     weights = np.zeros((FEATURES, CLASSES))
     spark, features = documents.sparkSession, FEATURES * CLASSES
     triples = counts.where("word is null").select("cell", "n").repartition(4, F.floor(F.col("cell") / CLASSES))
@@ -164,7 +285,7 @@ def train_language_model(documents: DataFrame, text_col: str = "text", rounds: i
         # The gradient is observed - expected; taken on a log scale and shared by the three features, a step can't overshoot.
         weights = weights + np.log((observed + PRIOR) / (expected + PRIOR)) / 3
         sent.unpersist()
-    return LanguageModel(weights, words, int(sizes[:, 0].sum()), int(sizes[:, 1].sum()), sizes.sum(axis=1))
+    return LanguageModel(weights, words, tokens, distinct, leaves, word_weights)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -178,12 +299,13 @@ def score_texts(documents: DataFrame, model: LanguageModel, text_col: str = "tex
     top = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").collect()
     frequent = {bytes(w): i for i, (w, _) in enumerate(top)}
     logs = np.log10(np.array([n for _, n in top] + [0], float) + 1)
-    sent = documents.sparkSession.sparkContext.broadcast((frequent, logs, model.weights, np.log10(model.class_sizes + 1.0)))
+    sent = documents.sparkSession.sparkContext.broadcast((frequent, logs, model.weights, model.leaves, model.word_weights))
 
     def start():
-        places, logs, weights, sizes = sent.value
-        table = class_log_probabilities(weights, np.arange(CLASSES * CLASSES)) / np.log(10) - sizes
-        classes, place = WordClasses(), places.get
+        places, logs, weights, leaves, word_weights = sent.value
+        table = class_log_probabilities(weights, np.arange(CLASSES * CLASSES))
+        odds, sizes = tree_odds(leaves), np.log(leaves).astype(np.float32).reshape(-1)
+        codes, place, levels = WordCodes(), places.get, leaves.shape[1].bit_length() - 1
 
         def run(texts):
             lists = [tokens_of(x) for x in utf8(texts)]
@@ -192,19 +314,22 @@ def score_texts(documents: DataFrame, model: LanguageModel, text_col: str = "tex
             flat = [w for tokens in lists for w in tokens]
             if not flat:
                 return [[], [], [], [], []]
-            own = np.fromiter(map(classes.__getitem__, flat), np.int64, len(flat))
+            coded = np.fromiter(map(codes.__getitem__, flat), np.int64, len(flat))
+            own = coded % CLASSES
             known = np.fromiter([place(w, -1) for w in flat], np.int64, len(flat))
             starts = ends - lengths
             rare = np.flatnonzero(known < 0)
             offsets = np.searchsorted(rare, np.append(starts, len(flat)))
             words = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array([flat[i] for i in rare], pa.binary()))
-            by_class = np.add.reduceat(table[_contexts(own, ends), own], starts)
-            return [pa.array(lengths), pa.array(np.add.reduceat((known >= 0).astype(np.int64), starts)), pa.array(np.add.reduceat(logs[known], starts)), pa.array(by_class), words]
+            likely = table[_contexts(own, ends), own] + word_log_probabilities(coded, ends, odds, word_weights)
+            likely -= sizes[(own << levels) + (coded // CLASSES >> (32 - levels))]
+            in_context = np.add.reduceat(likely, starts) / np.log(10)
+            return [pa.array(lengths), pa.array(np.add.reduceat((known >= 0).astype(np.int64), starts)), pa.array(np.add.reduceat(logs[known], starts)), pa.array(in_context), words]
 
         return run
 
     name, row = free_name(documents, "lm"), free_name(documents, "row")
-    fields = "n_tokens bigint, n_known bigint, counted double, classes double, rare array<binary>"
+    fields = "n_tokens bigint, n_known bigint, counted double, context double, rare array<binary>"
     made = with_results(documents, [text_col], start, fields, name, keep, BATCH_TEXTS).withColumn(row, F.monotonically_increasing_id())
     made = checkpointed(made, "scored_tokens")
     rare = made.select(F.col(row).alias("at"), F.explode(f"{name}.rare").alias("word")).join(model.words.select("word", "n"), "word")
@@ -216,5 +341,5 @@ def score_texts(documents: DataFrame, model: LanguageModel, text_col: str = "tex
         made[name].n_tokens.alias("n_tokens"),
         (made[name].n_known + F.coalesce(rare["found"], F.lit(0))).alias("n_known"),
         (counted - made[name].n_tokens * F.log10(F.lit(model.tokens + model.distinct + 1.0))).alias("base_score"),
-        (counted + made[name].classes).alias("score"),
+        (counted + made[name].context).alias("score"),
     )

@@ -40,3 +40,27 @@ def test_class_probabilities_sum_to_one(spark):
     model = train_language_model(documents(spark, ["a b c a b c", "b c a"]))
     likely = np.exp(language_model.class_log_probabilities(model.weights, np.arange(language_model.CLASSES**2)))
     assert np.allclose(likely.sum(axis=1), 1)
+
+
+def test_words_of_one_class_depend_on_the_words_before(spark):
+    # Made-up phrases; all second and fourth words end alike, so they share a class.
+    r = random.Random(3)
+    phrases = ["red baking blue walking", "old walking new baking"]
+    train = [" ".join(r.choices(phrases, k=40)) for _ in range(60)]
+    asked = ["red baking blue walking " * 5, "red walking blue baking " * 5]
+    model = train_language_model(documents(spark, train))
+    right, swapped = (r.score for r in score_texts(documents(spark, asked), model).orderBy("doc_id").collect())
+    assert right > swapped + 3
+
+
+def test_leaf_probabilities_of_a_class_sum_to_one():
+    import numpy as np
+
+    r = np.random.default_rng(1)
+    odds = language_model.tree_odds(r.random((language_model.CLASSES, 8)) + 0.1)
+    weights = r.normal(size=1 << 12).astype(np.float32)
+    total = 0.0
+    for leaf in range(8):
+        codes = np.array([77, 991, (leaf << 29) * language_model.CLASSES + 5])
+        total += np.exp(language_model.word_log_probabilities(codes, np.array([3]), odds, weights)[2])
+    assert abs(total - 1) < 1e-5
