@@ -26,8 +26,8 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-MIN_ASSIGNED, MIN_ACCESS = 6, 20
+MIN_ASSIGNED, MIN_ACCESS, MIN_RANDOM = 6, 20, 16
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
 #: Natural-log evidence for "random" at which a string is reported.
 MIN_EVIDENCE = 20.0
 #: Weight, in pairs, of a character's overall share beside its share after the character before.
@@ -54,6 +54,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
+def _outside(start: int, end: int, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The parts of a run of characters that no span covers, if long enough to be judged."""
+    parts = []
+    for a, b, _ in spans:
+        if a < end and start < b:
+            parts.append((start, a))
+            start = b
+    return [(a, b) for a, b in [*parts, (start, end)] if b - a >= MIN_RANDOM]
+
+
 def pair_counts(samples: list[str]) -> np.ndarray:
     """How often each pair of neighbouring characters occurs inside the samples."""
     codes = _CODES[np.frombuffer("\n".join(samples).encode(), np.uint8)]
@@ -140,9 +150,9 @@ def find_secrets(
                 own = pattern_spans(text or "")
                 spans.append(own)
                 for m in _CANDIDATE.finditer(text or ""):
-                    if not any(a < m.end() and m.start() < b for a, b, _ in own):
-                        asked.append(m[0])
-                        owners.append((i, *m.span()))
+                    for a, b in _outside(*m.span(), own):
+                        asked.append(text[a:b])
+                        owners.append((i, a, b))
             if asked:
                 codes = _CODES[np.frombuffer("".join(asked).encode(), np.uint8)]
                 ends = np.cumsum([len(x) for x in asked])

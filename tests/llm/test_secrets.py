@@ -34,3 +34,13 @@ def test_models_find_random_strings_and_leave_words(spark):
             assert row.secrets.spans == [] and row.secrets.clean_text == asked[row.doc_id]
     untaught = train_randomness(labelled_samples(documents(spark, asked).limit(0)))
     assert find_secrets(documents(spark, asked), untaught).where("size(secrets.spans) > 0").count() == 0
+
+
+def test_rest_of_a_run_beside_a_pattern_is_judged(spark):
+    r = random.Random(6)
+    made = lambda n: "".join(r.choices(string.ascii_letters + string.digits, k=n))
+    evidence = train_randomness(labelled_samples(documents(spark, [f"token={made(32)} {prose(i, 200)}" for i in range(40)])))
+    asked = [f"see {KEY}/{made(40)} here", f"see {made(40)}/{KEY}/{made(40)} here", f"see {KEY}/{made(9)} here"]
+    rows = find_secrets(documents(spark, asked), evidence, redacted="#").orderBy("doc_id").collect()
+    assert [[s.kind for s in row.secrets.spans] for row in rows] == [["access", "random"], ["random", "access", "random"], ["access"]]
+    assert [row.secrets.clean_text for row in rows[:2]] == ["see ## here", "see ### here"]
