@@ -35,18 +35,21 @@ def train_dictionaries(
     """Sample text per language, from at most `sample_texts` labelled texts each.
 
     The texts are those with the least hashes, so the choice doesn't depend on
-    row order.  `dictionary_bytes` is shared out evenly, which bounds what is
+    row order, and copies of a text count once.  `dictionary_bytes` is shared out evenly, which bounds what is
     sent to the tasks.  Rows without text or language are left out.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")).where(
         F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0)
     )
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample_texts)
-    languages = chosen.select("lang").distinct().count()
+    first = Window.partitionBy("lang").orderBy("hash")
+    hashes = rows.select("lang", "hash").distinct()
+    places = hashes.withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample_texts)
+    languages = places.select("lang").distinct().count()
+    # Only hashes are ranked, so the texts themselves are moved for the chosen few.
+    chosen = rows.join(F.broadcast(places), ["lang", "hash"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
     share = dictionary_bytes // max(1, languages)
     samples: dict[str, bytes] = {}
-    for lang, text, _ in chosen.orderBy("lang", "place").toLocalIterator():
+    for lang, _, text in chosen.orderBy("lang", "place").toLocalIterator():
         have = samples.get(lang, b"")
         if len(have) < share:
             samples[lang] = (have + b"\n" + text.lower().encode())[:share]

@@ -19,3 +19,9 @@ def test_held_out_texts_and_odd_rows(spark):
 def test_without_labels_all_is_undetermined(spark):
     docs = documents(spark, ["some text"]).withColumn("lang", F.lit(None).cast("string"))
     assert detect_language(docs, train_dictionaries(docs)).first().language.lang == "und"
+
+
+def test_copies_of_a_text_take_one_place(spark):
+    rows = [(f"text {i}", "en") for i in range(5) for _ in range(20)]
+    sample = train_dictionaries(spark.createDataFrame(rows, "text string, lang string"), sample_texts=5)["en"]
+    assert sorted(sample.decode().split("\n")) == ["", *(f"text {i}" for i in range(5))]
