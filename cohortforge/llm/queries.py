@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.llm import (
+    clustering,
     decontamination,
     language,
     language_model,
+    mixing,
     packing,
     passage_dedup,
     secrets,
@@ -143,3 +145,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.train_language_model(documents.where(~F.col("held_out")))
     scored = language_model.score_texts(documents, model, keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the 64-component vectors, with each vector's distance and each cluster's inertia."""
+    vectors = read_table(spark, folder, "embeddings", "vec_id", "embedding")
+    return clustering.with_inertia(clustering.cluster_vectors(vectors, keep=["vec_id"])).select("vec_id", "group.*")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a training mix takes from each document, and where in the run it reads them."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text", "source")
+    return mixing.mix_sources(documents, keep=["doc_id"]).select("doc_id", "mix.*")
