@@ -115,7 +115,8 @@ def mix_sources(
     read = F.when(F.col("size") > 0, F.filter(starts, lambda s: s < due)).otherwise(F.array().cast("array<bigint>"))
     taken = F.aggregate(read, F.lit(0).cast("bigint"), lambda n, s: n + F.least(F.col("size"), due - s))
     positions = F.transform(read, lambda s: run_position(s / F.col("target"), F.col("early"), F.col("late")))
-    mixed = laid.select("kept", F.struct("size", "source_size", "target", taken.alias("taken"), positions.alias("positions")).alias("made"))
-    return mixed.orderBy(F.get("made.positions", F.lit(0)).asc_nulls_last()).select(
+    mixed = laid.select("kept", "draw", F.struct("size", "source_size", "target", taken.alias("taken"), positions.alias("positions")).alias("made"))
+    # By the draw too, so that documents that aren't read don't all go to one task.
+    return mixed.orderBy(F.get("made.positions", F.lit(0)).asc_nulls_last(), "draw").select(
         *[F.col("kept")[c].alias(c) for c in keep], F.col("made").alias(free_name(documents.select(*keep), name))
     )
