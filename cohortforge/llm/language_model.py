@@ -7,100 +7,80 @@ class or word before, the two before together, and, skipping one, that before.
 
 The class model is a softmax.  Within a class the softmax is a binary tree: the
 bits of a word's hash lead from the class to a leaf, and at each node the
-features shift the log-odds that word counts alone would give.  The tree has
-more leaves than there are known words, up to a bound; words that meet in one
-share it by counts.
-Tree and feature table grow with the corpus.
-
-One pass over the training texts counts words and class triples, and Spark
-sums them.  The class model is then trained by gradient updates that tasks
-compute over their share of the triples, the word model by updates that they
-compute over their share of the texts.  For scoring, each task turns the
-weights into class probabilities per context once and looks them up for a
-batch of tokens at a time.  Counts of the most frequent words are sent to the
-tasks; those of all others are joined by Spark.
+features shift the log-odds that word counts alone would give.  Words that meet
+in a leaf share it by counts.
+
+Texts become arrays of 64-bit word codes (`word_codes`), and all work is done on
+such arrays.  Spark sums the counts of words and class triples.  The class model
+is trained by gradient updates over the triples, the word model by updates over
+all training texts.  A task's gradient is as large as the feature table, whose
+size is fixed, and the sums of all tasks are added up by ranges of the table.
+For scoring, tasks look up the counts of frequent words in a table of fixed
+size; those of all others are joined by Spark.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.texts import free_name, utf8, with_results
+from cohortforge.llm.texts import free_name, with_results
+from cohortforge.llm.word_codes import CLASSES, mixed, token_codes
 from cohortforge.runtime import checkpointed
 
-CLASSES = 64
-#: Hashed features; each has a weight for every class.
+#: Hashed features of the class model; each has a weight for every class.
 FEATURES = 1 << 13
 ROUNDS = 6
-#: Most words whose counts are sent to the tasks.
-FREQUENT_WORDS = 200_000
-#: Distinct words that a task counts before it hands the counts on.
-HELD_WORDS = 500_000
-#: Texts whose tokens are held at once.
-BATCH_TEXTS = 1000
-#: Added to observed and expected counts of a feature in a gradient update.
-PRIOR = 0.5
+#: Bits of a place in the table of frequent words.
+SLOT_BITS = 20
+#: Texts whose tokens are held at once, and tokens whose features are.
+BATCH_TEXTS = 500
+BATCH_TOKENS = 1 << 17
+#: Made-up observations of each feature of the class model that speak for a weight of zero.
+PRIOR = 1.0
 #: Gradient updates of the word model; each reads all training texts.
 WORD_ROUNDS = 2
 #: Pull of a word feature's weight towards zero: the inverse variance of its Gaussian prior.
 WORD_PRIOR = 16.0
-#: Least and most levels of a class's tree, and bits of a place in the table of word features.
-LEAST_LEVELS, MOST_LEVELS, TABLE_BITS = 8, 16, (12, 24)
-#: Weights whose gradients travel as one row.
+#: Levels of a class's tree, and bits of a place in the table of word features.
+LEVELS = 8
+TABLE_BITS = 20
+#: Weights whose gradients travel as one row, and the fraction to which gradients are kept.
 PART = 1 << 12
-END = b"\n"
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-
-
-def tokens_of(text: bytes) -> list[bytes]:
-    """Words, A-Z lower-cased and split at ASCII white space, then an end."""
-    return [*text.translate(_LOWER).split(), END]
-
-
-class WordCodes(dict):
-    """Hash and class of each word as one number, hash * CLASSES + class.
-
-    The class is 0 for the end, else a hash of a short word or a long one's ending.
-    """
-
-    def __missing__(self, word: bytes) -> int:
-        out = 0 if word == END else 1 + zlib.crc32(word if len(word) <= 3 else b"-" + word[-2:]) % (CLASSES - 1)
-        out += zlib.crc32(word) * CLASSES
-        if len(self) < HELD_WORDS:
-            self[word] = out
-        return out
+UNIT = 2.0**-10
+CONTEXTS = CLASSES * CLASSES
 
 
 def _before(values: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token the value before it and the one before that; texts begin after two zeros."""
-    before = np.concatenate([[0], values[:-1]])
-    second = np.concatenate([[0, 0], values[:-2]])[: len(values)]
+    before, second = np.zeros_like(values), np.zeros_like(values)
+    before[1:], second[2:] = values[:-1], values[:-2]
     starts = np.concatenate([[0], ends[:-1]])
     before[starts] = second[starts] = 0
-    later = starts[starts + 1 < len(values)] + 1
-    second[later] = 0
+    second[starts[starts + 1 < len(values)] + 1] = 0
     return before, second
 
 
+def classes_of(codes: np.ndarray) -> np.ndarray:
+    return (codes & np.uint64(CLASSES - 1)).astype(np.int64)
+
+
+def leaves_of(codes: np.ndarray) -> np.ndarray:
+    """Place of each word's leaf among all classes' leaves."""
+    return (classes_of(codes) << LEVELS) + (codes >> np.uint64(64 - LEVELS)).astype(np.int64)
+
+
 def _contexts(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each token the two classes before it as one number."""
     before, second = _before(classes, ends)
     return second * CLASSES + before
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = x * np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-
-
 def tree_odds(leaves: np.ndarray) -> np.ndarray:
     """Log-odds of each node's upper half by counts alone.
 
@@ -115,30 +95,37 @@ def tree_odds(leaves: np.ndarray) -> np.ndarray:
     return odds
 
 
-def branches(codes: np.ndarray, ends: np.ndarray, odds: np.ndarray, weights: np.ndarray):
+def word_features(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of what comes before each token: the word before, the one before that, and both."""
+    before, second = _before(codes, ends)
+    return np.stack([mixed(before + np.uint64(1)), mixed(second + np.uint64(2)), mixed(mixed(second) + before)])
+
+
+def branches(codes: np.ndarray, features: np.ndarray, odds: np.ndarray, weights: np.ndarray):
     """For each level of the trees: whether tokens take the upper half, its log-odds, and the places of the weights used."""
-    before, second = (x.astype(np.uint64) for x in _before(codes, ends))
-    features = np.stack([_mixed(before + np.uint64(1)), _mixed(second + np.uint64(1 << 40)), _mixed(_mixed(second) + before)])
-    shift = np.uint64(64 - (len(weights).bit_length() - 1))
-    size, flat = odds.shape[1], odds.reshape(-1)
-    first, hashes = codes % CLASSES * size, codes // CLASSES
-    for level in range(size.bit_length() - 1):
-        node = first + (1 << level) + (hashes >> (32 - level))
-        places = ((features + node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> shift).view(np.int64)
-        yield (hashes >> (31 - level)) & 1, flat[node] + weights[places].sum(axis=0), places
+    leaves, flat = leaves_of(codes), odds.reshape(-1)
+    first, bits = leaves >> LEVELS << LEVELS, leaves & ((1 << LEVELS) - 1)
+    for level in range(LEVELS):
+        node = first + (1 << level) + (bits >> (LEVELS - level))
+        places = ((features + node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
+        yield (bits >> (LEVELS - 1 - level)) & 1, flat[node] + weights[places].sum(axis=0), places
 
 
 def word_log_probabilities(codes: np.ndarray, ends: np.ndarray, odds: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Natural-log probability of each token's leaf within its class."""
-    inverse = np.ones(len(codes))
-    for upper, z, _ in branches(codes, ends, odds, weights):
-        inverse *= 1 + np.exp(np.clip(np.where(upper, -z, z), -40, 40))
-    return -np.log(inverse)
+    features, out = word_features(codes, ends), np.empty(len(codes), np.float32)
+    for at in range(0, len(codes), BATCH_TOKENS):
+        part = slice(at, at + BATCH_TOKENS)
+        inverse = np.ones(len(out[part]))
+        for upper, z, _ in branches(codes[part], features[:, part], odds, weights):
+            inverse *= 1 + np.exp(np.clip(np.where(upper, -z, z), -30, 30))
+        out[part] = -np.log(inverse)
+    return out
 
 
 def feature_rows() -> np.ndarray:
     """The hashed features of each context."""
-    second, before = np.divmod(np.arange(CLASSES * CLASSES), CLASSES)
+    second, before = np.divmod(np.arange(CONTEXTS), CLASSES)
     kinds = np.stack([before, CLASSES + second, 2 * CLASSES + second * CLASSES + before], axis=1).astype(np.uint64)
     return ((kinds * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int64)
 
@@ -152,7 +139,7 @@ def class_log_probabilities(weights: np.ndarray, contexts: np.ndarray) -> np.nda
 
 @dataclass
 class LanguageModel:
-    """Trained weights, word counts (a Spark table of word, class and n) and their totals."""
+    """Trained weights, word counts (a Spark table of code and n) and their totals."""
 
     weights: np.ndarray
     words: DataFrame
@@ -162,111 +149,94 @@ class LanguageModel:
     word_weights: np.ndarray
 
 
+def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_TEXTS):
+            yield token_codes(batch.column(0).slice(at, BATCH_TEXTS))
+
+
 def _count(texts: DataFrame) -> DataFrame:
-    """word, cell, n: counts of words (cell is the word's code) and of class triples (word is null)."""
+    """code, triple, n: counts of words (triple is null) and of three classes in a row (code is null)."""
 
     def run(batches):
-        words, triples, codes = Counter(), np.zeros(CLASSES**3, np.int64), WordCodes()
-
-        def counted():
-            keys = list(words)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array([codes[w] for w in keys], pa.int64()), pa.array(list(words.values()), pa.int64())],
-                ["word", "cell", "n"],
-            )
-            words.clear()
-
-        parts = (b.column(0).slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS))
-        for part in parts:
-            lists = [tokens_of(x) for x in utf8(part)]
-            flat = [w for tokens in lists for w in tokens]
-            if flat:
-                words.update(flat)
-                own = np.fromiter(map(codes.__getitem__, flat), np.int64, len(flat)) % CLASSES
-                cells = _contexts(own, np.cumsum([len(x) for x in lists])) * CLASSES + own
-                triples += np.bincount(cells, minlength=CLASSES**3)
-            if len(words) > HELD_WORDS:
-                yield from counted()
-        yield from counted()
+        triples = np.zeros(CLASSES**3, np.int64)
+        for codes, ends in _token_batches(batches):
+            own = classes_of(codes)
+            triples += np.bincount(_contexts(own, ends) * CLASSES + own, minlength=len(triples))
+            words, n = np.unique(codes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.nulls(len(n), pa.int32()), pa.array(n)], ["code", "triple", "n"])
         cells = np.flatnonzero(triples)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(cells), pa.binary()), pa.array(cells), pa.array(triples[cells])], ["word", "cell", "n"]
+            [pa.nulls(len(cells), pa.int64()), pa.array(cells.astype(np.int32)), pa.array(triples[cells])], ["code", "triple", "n"]
         )
 
-    counts = texts.mapInArrow(run, "word binary, cell bigint, n bigint")
-    return checkpointed(counts.groupBy("word", "cell").agg(F.sum("n").alias("n")), "token_counts")
+    counts = texts.mapInArrow(run, "code bigint, triple int, n bigint")
+    return checkpointed(counts.groupBy("code", "triple").agg(F.sum("n").alias("n")), "token_counts")
 
 
-def _leaf_counts(words: DataFrame, distinct: int) -> np.ndarray:
+def _leaf_counts(words: DataFrame) -> np.ndarray:
     """Tokens and distinct words of each leaf, and one unseen word spread over each class's leaves."""
-    levels = min(MOST_LEVELS, max(LEAST_LEVELS, (distinct // CLASSES).bit_length() + 1))
-    leaf = F.col("cell") % CLASSES * (1 << levels) + F.shiftright(F.floor(F.col("cell") / CLASSES), 32 - levels)
-    leaves = np.full(CLASSES << levels, 0.5**levels)
-    # At most CLASSES << MOST_LEVELS rows reach the driver.
+    leaf = F.col("code").bitwiseAND(CLASSES - 1) * (1 << LEVELS) + F.shiftrightunsigned("code", 64 - LEVELS)
+    leaves = np.full(CLASSES << LEVELS, 0.5**LEVELS)
+    # At most CLASSES << LEVELS rows reach the driver.
     found = words.groupBy(leaf.cast("int").alias("leaf")).agg((F.sum("n") + F.count("*")).alias("n")).toArrow()
     leaves[found["leaf"].to_numpy()] += found["n"].to_numpy()
     return leaves.reshape(CLASSES, -1)
 
 
-def _train_words(texts: DataFrame, odds: np.ndarray, tokens: int, rounds: int) -> np.ndarray:
+def _train_words(texts: DataFrame, odds: np.ndarray, rounds: int) -> np.ndarray:
     """Weights of the word features, from gradient updates over all texts."""
-    bits = min(max(tokens.bit_length() - 5, TABLE_BITS[0]), TABLE_BITS[1])
-    weights = np.zeros(1 << bits, np.float32)
-    context = texts.sparkSession.sparkContext
-    # Each task hands on sums as large as the table, so there are as many as can run at once, not one a file.
-    texts = texts.coalesce(2 * context.defaultParallelism)
+    weights = np.zeros(1 << TABLE_BITS, np.float32)
     for _ in range(rounds):
-        sent = context.broadcast((odds, weights))
+        sent = texts.sparkSession.sparkContext.broadcast((odds, weights))
 
         def gradient(batches, sent=sent):
             odds, weights = sent.value
-            codes, sums = WordCodes(), np.zeros(len(weights), np.complex64)  # gradient and curvature
-            for part in (b.column(0).slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS)):
-                lists = [tokens_of(x) for x in utf8(part)]
-                own = np.fromiter((codes[w] for tokens in lists for w in tokens), np.int64)
-                if len(own):
-                    for upper, z, places in branches(own, np.cumsum([len(x) for x in lists]), odds, weights):
-                        likely = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
-                        both = np.empty(len(own), np.complex64)
+            sums = np.zeros(len(weights), np.complex64)  # gradient and curvature
+            for codes, ends in _token_batches(batches):
+                features = word_features(codes, ends)
+                for at in range(0, len(codes), BATCH_TOKENS):
+                    part = slice(at, at + BATCH_TOKENS)
+                    for upper, z, places in branches(codes[part], features[:, part], odds, weights):
+                        likely = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+                        both = np.empty(len(z), np.complex64)
                         both.real, both.imag = upper - likely, likely * (1 - likely)
                         for column in places:
                             np.add.at(sums, column, both)
-            task = TaskContext.get().partitionId()
             for at in range(0, len(sums), PART):
-                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([task]), pa.array([sums[at : at + PART].tobytes()])], ["at", "task", "sums"])
+                if sums[at : at + PART].any():
+                    yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([sums[at : at + PART].tobytes()])], ["at", "sums"])
 
-        def step(table):
-            at, total = table["at"][0].as_py(), np.zeros(PART, np.complex128)
-            for sums in table.sort_by("task")["sums"].to_pylist():
-                total += np.frombuffer(sums, np.complex64)
+        def add_up(batches):
+            # Whole numbers of a small unit, so the order of the tasks makes no difference.
+            totals: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for at, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    part = np.rint(np.frombuffer(sums, np.float32).astype(np.float64) / UNIT).astype(np.int64)
+                    totals[at] = totals[at] + part if at in totals else part
+            if totals:
+                yield pa.RecordBatch.from_arrays([pa.array(list(totals)), pa.array([t.tobytes() for t in totals.values()])], ["at", "sums"])
+
+        parts = texts.mapInArrow(gradient, "at bigint, sums binary").repartition("at").mapInArrow(add_up, "at bigint, sums binary")
+        old, weights = weights, weights.copy()
+        # As many numbers as the table has, whatever the corpus.
+        for at, sums in parts.toLocalIterator():
+            slope, curve = np.frombuffer(sums, np.int64).reshape(-1, 2).T * UNIT
             # Three features share each step, so it can't overshoot.
-            change = (total.real - WORD_PRIOR * sent.value[1][at : at + PART]) / (3 * total.imag + WORD_PRIOR)
-            return pa.table({"at": [at], "change": pa.array([change.astype(np.float32).tobytes()])})
-
-        parts = texts.mapInArrow(gradient, "at bigint, task bigint, sums binary").groupBy("at").applyInArrow(step, "at bigint, change binary")
-        weights = weights.copy()
-        for at, change in parts.collect():
-            weights[at : at + PART] += np.frombuffer(change, np.float32)
+            weights[at : at + PART] += (slope - WORD_PRIOR * old[at : at + PART]) / (3 * curve + WORD_PRIOR)
         sent.unpersist()
     return weights
 
 
-def train_language_model(documents: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> LanguageModel:
-    """Learn from all documents; a null text is an empty one, which still has its end."""
-    counts = _count(documents.select(text_col))
-    words = counts.where("word is not null")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    leaves = _leaf_counts(words, distinct)
-    word_weights = _train_words(documents.select(text_col), tree_odds(leaves), tokens, WORD_ROUNDS)
+def _train_classes(triples: DataFrame, rounds: int) -> np.ndarray:
+    """Weights of the class model, from gradient updates over counts of three classes in a row."""
     weights = np.zeros((FEATURES, CLASSES))
-    spark, features = documents.sparkSession, FEATURES * CLASSES
-    triples = counts.where("word is null").select("cell", "n").repartition(4, F.floor(F.col("cell") / CLASSES))
-    triples = checkpointed(triples, "class_triples")
+    triples = checkpointed(triples.repartition(4, F.floor(F.col("triple") / CLASSES)), "class_triples")
     for _ in range(rounds):
-        sent = spark.sparkContext.broadcast(weights)
+        sent = triples.sparkSession.sparkContext.broadcast(weights)
 
         def gradient(batches, sent=sent):
-            seen = np.zeros((CLASSES * CLASSES, CLASSES))
+            seen = np.zeros((CONTEXTS, CLASSES))
             for batch in batches:
                 seen.reshape(-1)[batch.column(0).to_numpy()] += batch.column(1).to_numpy()
             used = np.flatnonzero(seen.any(axis=1))
@@ -278,17 +248,48 @@ def train_language_model(documents: DataFrame, text_col: str = "text", rounds: i
             yield pa.RecordBatch.from_arrays([pa.array([both[k].astype(np.float32).tobytes() for k in (0, 1)]), pa.array([0, 1])], ["sums", "kind"])
 
         # Two arrays of fixed size from each of four tasks, whatever the corpus.
-        total = np.zeros((2, features))
+        total = np.zeros((2, FEATURES * CLASSES))
         for sums, kind in triples.mapInArrow(gradient, "sums binary, kind bigint").toLocalIterator():
             total[kind] += np.frombuffer(sums, np.float32)
         observed, expected = total.reshape(2, FEATURES, CLASSES)
         # The gradient is observed - expected; taken on a log scale and shared by the three features, a step can't overshoot.
-        weights = weights + np.log((observed + PRIOR) / (expected + PRIOR)) / 3
+        weights = weights + np.log((observed + PRIOR) / (expected + PRIOR * np.exp(weights))) / 3
         sent.unpersist()
+    return weights
+
+
+def train_language_model(documents: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> LanguageModel:
+    """Learn from all documents; a null text is an empty one, which still has its end.
+
+    Words are told apart by 58 bits of hash and their class.
+    """
+    texts = documents.select(text_col)
+    counts = _count(texts)
+    words = counts.where("code is not null").select("code", "n")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    leaves = _leaf_counts(words)
+    word_weights = _train_words(texts, tree_odds(leaves), WORD_ROUNDS)
+    weights = _train_classes(counts.where("code is null").select("triple", "n"), rounds)
     return LanguageModel(weights, words, tokens, distinct, leaves, word_weights)
 
 
-def score_texts(documents: DataFrame, model: LanguageModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def frequent_words(words: DataFrame, slot_bits: int = SLOT_BITS) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and counts of frequent words; each slot, named by a code's first bits, holds its most frequent word.
+
+    Codes of equal count go to the smaller one.  A free slot holds 0, which no word has for a code.
+    """
+    slot = F.shiftrightunsigned("code", 64 - slot_bits)
+    best = words.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", (-F.col("code")).alias("code"))).alias("best"))
+    # As many rows as there are slots, at most.
+    found = best.select("slot", "best.n", (-F.col("best.code")).alias("code")).toArrow()
+    codes, counts = np.zeros(1 << slot_bits, np.int64), np.zeros(1 << slot_bits, np.int64)
+    codes[found["slot"].to_numpy()], counts[found["slot"].to_numpy()] = found["code"].to_numpy(), found["n"].to_numpy()
+    return codes, counts
+
+
+def score_texts(
+    documents: DataFrame, model: LanguageModel, text_col: str = "text", keep: list[str] | None = None, slot_bits: int = SLOT_BITS
+) -> DataFrame:
     """The `keep` columns (all by default) with n_tokens, n_known, base_score and score.
 
     n_known counts tokens that occur in training.  base_score is the log10
@@ -296,43 +297,34 @@ def score_texts(documents: DataFrame, model: LanguageModel, text_col: str = "tex
     A null or empty text has one token, its end.
     """
     keep = list(documents.columns if keep is None else keep)
-    top = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").collect()
-    frequent = {bytes(w): i for i, (w, _) in enumerate(top)}
-    logs = np.log10(np.array([n for _, n in top] + [0], float) + 1)
-    sent = documents.sparkSession.sparkContext.broadcast((frequent, logs, model.weights, model.leaves, model.word_weights))
+    sent = documents.sparkSession.sparkContext.broadcast((*frequent_words(model.words, slot_bits), model.weights, model.leaves, model.word_weights))
 
     def start():
-        places, logs, weights, leaves, word_weights = sent.value
-        table = class_log_probabilities(weights, np.arange(CLASSES * CLASSES))
+        names, counts, weights, leaves, word_weights = sent.value
+        table = class_log_probabilities(weights, np.arange(CONTEXTS)).astype(np.float32)
         odds, sizes = tree_odds(leaves), np.log(leaves).astype(np.float32).reshape(-1)
-        codes, place, levels = WordCodes(), places.get, leaves.shape[1].bit_length() - 1
 
         def run(texts):
-            lists = [tokens_of(x) for x in utf8(texts)]
-            lengths = np.array([len(x) for x in lists], np.int64)
-            ends = np.cumsum(lengths)
-            flat = [w for tokens in lists for w in tokens]
-            if not flat:
+            codes, ends = token_codes(texts)
+            if not len(codes):
                 return [[], [], [], [], []]
-            coded = np.fromiter(map(codes.__getitem__, flat), np.int64, len(flat))
-            own = coded % CLASSES
-            known = np.fromiter([place(w, -1) for w in flat], np.int64, len(flat))
-            starts = ends - lengths
-            rare = np.flatnonzero(known < 0)
-            offsets = np.searchsorted(rare, np.append(starts, len(flat)))
-            words = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array([flat[i] for i in rare], pa.binary()))
-            likely = table[_contexts(own, ends), own] + word_log_probabilities(coded, ends, odds, word_weights)
-            likely -= sizes[(own << levels) + (coded // CLASSES >> (32 - levels))]
-            in_context = np.add.reduceat(likely, starts) / np.log(10)
-            return [pa.array(lengths), pa.array(np.add.reduceat((known >= 0).astype(np.int64), starts)), pa.array(np.add.reduceat(logs[known], starts)), pa.array(in_context), words]
+            own, starts = classes_of(codes), np.concatenate([[0], ends[:-1]])
+            slots = (codes >> np.uint64(64 - slot_bits)).astype(np.int64)
+            known = names[slots] == codes.view(np.int64)
+            logs = np.log10(np.where(known, counts[slots], 0) + 1.0)
+            rare = np.flatnonzero(~known)
+            words = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, np.append(starts, len(codes))), pa.int32()), pa.array(codes[rare].view(np.int64)))
+            likely = table[_contexts(own, ends), own] + word_log_probabilities(codes, ends, odds, word_weights) - sizes[leaves_of(codes)]
+            in_context = np.add.reduceat(likely.astype(np.float64), starts) / np.log(10)
+            return [pa.array(ends - starts), pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.add.reduceat(logs, starts)), pa.array(in_context), words]
 
         return run
 
     name, row = free_name(documents, "lm"), free_name(documents, "row")
-    fields = "n_tokens bigint, n_known bigint, counted double, context double, rare array<binary>"
+    fields = "n_tokens bigint, n_known bigint, counted double, context double, rare array<bigint>"
     made = with_results(documents, [text_col], start, fields, name, keep, BATCH_TEXTS).withColumn(row, F.monotonically_increasing_id())
     made = checkpointed(made, "scored_tokens")
-    rare = made.select(F.col(row).alias("at"), F.explode(f"{name}.rare").alias("word")).join(model.words.select("word", "n"), "word")
+    rare = made.select(F.col(row).alias("at"), F.explode(f"{name}.rare").alias("code")).join(model.words, "code")
     rare = rare.groupBy("at").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1.0)).alias("logs"))
     both = made.join(rare, made[row] == rare["at"], "left")
     counted = made[name].counted + F.coalesce(rare["logs"], F.lit(0.0))
