@@ -101,7 +101,7 @@ def user_strata(windowed: DataFrame, candidates=None, use_strata: bool = True) -
     A column's dominant value is its most frequent non-null value over the
     user's in-window sessions, the smallest text on ties, and 'unknown' when
     all are null.  `candidates` lists the columns experiments may name (by
-    default the clean columns); no experiment names more than that.  Values are
+    default the clean columns); one that is listed twice counts twice.  Values are
     counted, then the best one is taken, by aggregates that combine map-side.
     """
     if candidates is None:
@@ -124,16 +124,11 @@ def user_strata(windowed: DataFrame, candidates=None, use_strata: bool = True) -
     rank = F.struct(F.col("value").isNull().alias("is_null"), (-F.col("_c")).alias("neg_count"), "value")
     best = counts.groupBy(*user, "pos", "column_name").agg(F.sum("_c").alias("sessions"), F.min(rank).alias("_best"))
     chosen = F.struct("pos", "column_name", F.coalesce("_best.value", F.lit(UNKNOWN_STRATUM)).alias("value"))
-    places = [F.max(F.when(F.col("pos") == k, chosen)).alias(f"_p{k}") for k in range(len(candidates))]
-    # Every column of an experiment counts the same sessions.
-    per_user = best.groupBy(*user).agg(F.max("sessions").alias("sessions"), *places)
-    dominant = F.filter(F.array(*[f"_p{k}" for k in range(len(candidates))]), lambda e: e.isNotNull())
-    return per_user.select(
-        *user,
-        "sessions",
-        dominant.alias("dominant"),
-        F.array_join(F.transform(dominant, lambda e: e["value"]), STRATUM_SEPARATOR).alias("stratum"),
-    )
+    # Every column of an experiment counts the same sessions.  A user has a row for each column it lists.
+    dominant = F.array_sort(F.collect_list(chosen)).alias("dominant")
+    per_user = best.groupBy(*user).agg(F.max("sessions").alias("sessions"), dominant)
+    stratum = F.array_join(F.transform("dominant", lambda e: e["value"]), STRATUM_SEPARATOR)
+    return per_user.select(*user, "sessions", "dominant", stratum.alias("stratum"))
 
 
 def assign_variants(users: DataFrame, configs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from cohortforge.operators import assignment as asg
 from cohortforge.operators import effects as fx
 from cohortforge.operators import exposures as exposed
 from cohortforge.operators import metrics as met
+from cohortforge.operators import outcomes as out
 from cohortforge.operators import profiling as prof
 from cohortforge.operators import redraws as draw
 from cohortforge.operators.cleaning import (
@@ -348,8 +349,8 @@ def assign_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrol_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = plans.enrol_experiments(_clean(spark, data_dir), _configs(spark, data_dir), scratch_path(spark, "enrolment"))
-    return out["assignments"]
+    written = plans.enrol_experiments(_clean(spark, data_dir), _configs(spark, data_dir), scratch_path(spark, "enrolment"))
+    return written["assignments"]
 
 
 def assign_users(spark: SparkSession, data_dir: str, experiment_id: str = "exp_checkout_v2") -> DataFrame:
@@ -567,18 +568,63 @@ def experiment_readout(spark: SparkSession, data_dir: str, redraws: int = 1000)
     return draw.experiment_readout(sessions, configs, redraws)
 
 
+def _exposed_windows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Sessions in each valid experiment's window, and the arm that each exposed user saw."""
+    windowed = asg.sessions_in_window(_features(spark, data_dir), asg.valid_experiments(_configs(spark, data_dir)))
+    return windowed, resolve_exposures(spark, data_dir)
+
+
+def lifts_since_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard over what users did from the moment they first saw their arm."""
+    configs = asg.valid_experiments(_configs(spark, data_dir))
+    windowed = asg.sessions_in_window(checkpointed(_features(spark, data_dir), "session_features"), configs)
+    return out.lifts_since_exposure(windowed, resolve_exposures(spark, data_dir))
+
+
+def monitor_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifts up to each day, with bounds that allow an experiment to be stopped on any of them."""
+    return out.confidence_sequences(*_exposed_windows(spark, data_dir))
+
+
+def funnel_by_arm(spark: SparkSession, data_dir: str, steps: Sequence[str] = ("page_view", "add_to_cart", "purchase")) -> DataFrame:
+    """Sessions of each arm that take the steps in order, by the step that they reach."""
+    configs, events = _configs(spark, data_dir), _events(spark, data_dir)
+    if _names_history(configs):
+        sessions = events_to_clean_sessions(spark, data_dir)
+    else:
+        sessions = checkpointed(session_features(flatten_transform(events)), "session_features")
+    enrolled = asg.assigned_sessions(sessions, configs).where("session_id is not null").select("experiment_id", "variant", "user_pseudo_id", "session_id")
+    named = param_transform(events).withColumn("session_id", F.col("session_id").cast("string"))
+    return out.funnel_by_arm(enrolled, out.steps_reached(named, tuple(steps)), tuple(steps))
+
+
+def segment_effects(spark: SparkSession, data_dir: str, least_users: int = 30) -> DataFrame:
+    """Lifts within devices, countries and traffic sources, and which of them are more than chance."""
+    return out.segment_effects(*_exposed_windows(spark, data_dir), least_users)
+
+
+def experiment_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether experiments that ran on the same users changed each other's effect."""
+    return out.experiment_interactions(*_exposed_windows(spark, data_dir))
+
+
+def retention_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users that came back in each week after they first saw their arm."""
+    return out.retention_by_arm(_features(spark, data_dir), resolve_exposures(spark, data_dir))
+
+
 # End to end
 
 
 def run_experiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = plans.run_experiment_analysis(
+    written = plans.run_experiment_analysis(
         spark,
         _path(data_dir, "ga_events"),
         _configs(spark, data_dir),
         _plans(spark, data_dir),
         scratch_path(spark, "experiment_analysis"),
     )
-    return out["scorecard"].select(
+    return written["scorecard"].select(
         "experiment_id", "tier", "metric_name", "control_mean", "treatment_mean",
         "absolute_lift", "relative_lift", "control_n", "treatment_n",
     )

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortforge.sources.snapshots import is_file
+
 EVENT_PARAM_VALUE = T.StructType(
     [
         T.StructField("string_value", T.StringType()),
@@ -101,3 +103,19 @@ def scan_events_date_range(
     their timestamp.
     """
     return scan_events(spark, path, fmt).where(day_range_filter(lo, hi))
+
+
+def event_files(spark: SparkSession, path: str) -> DataFrame:
+    """file, size and modified of each Parquet file of the log, without reading any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(path)
+    return files.select(F.col("path").alias("file"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+
+
+def scan_event_files(spark: SparkSession, root: str, files: list[str] | None) -> DataFrame:
+    """Events of these files of the log at `root` (None: of all), with `_file`, the name that `event_files` gives."""
+    reader = spark.read.schema(EVENTS_SCHEMA)
+    if files and not is_file(spark, root):
+        reader = reader.option("basePath", root)  # keeps columns that folder names hold
+    # The scan writes names as URLs do, but for the plus sign.
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return reader.parquet(*(files or [root])).select(*EVENTS_SCHEMA.fieldNames(), name.alias("_file"))

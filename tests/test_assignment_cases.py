@@ -127,3 +127,11 @@ def test_unknown_strata_are_errors_and_own_columns_work(spark):
     with pytest.raises(ValueError, match="town"):
         asg.enrol(sessions, _configs(spark, strata=("town",)))
     assert _treated(asg.enrol(sessions, _configs(spark, strata=("plan", "device_type")))) == {"free|desktop": 2, "paid|desktop": 2}
+
+
+def test_a_column_listed_twice_hides_no_other(spark):
+    rows = [("a", "1", DAY, "mobile", "DE"), ("b", "1", DAY, "mobile", "FR"), ("b", "2", DAY, None, "FR")]
+    sessions = spark.createDataFrame(rows, "user_pseudo_id string, session_id string, event_date date, device_type string, country string")
+    configs = _configs(spark, strata=("device_type", "device_type", "country"))
+    strata = {r.user_pseudo_id: r.stratum for r in asg.enrol(sessions, configs).collect()}
+    assert strata == {"a": "mobile|mobile|DE", "b": "mobile|mobile|FR"}

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cohortforge.operators.sessions import RAW_SESSION_SCHEMA, flatten_sessions
 from cohortforge.plans import ingest
 from cohortforge.plans.experiments import build_clean_sessions
-from cohortforge.runtime import scratch_path
+from cohortforge.runtime import checkpointed, scratch_path
 from cohortforge.sources.events import scan_events
-from cohortforge.sources.sinks import as_text, read_sessions_csv, write_sessions_csv
+from cohortforge.sources.sinks import as_text, read_sessions_csv, replace_by_day, write_sessions_csv
 from cohortforge.sources.tables import read_session_extracts
 from cohortforge.streaming.sessions import stream_event_sessions
 from compare import diff
@@ -40,6 +40,45 @@ def test_incremental_stop_and_resume(spark, events_path, expected):
     assert again.count() == len(expected)
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_changed_shards_are_read_again_and_others_are_not(spark, events_path, partitioned):
+    root = scratch_path(spark, "test changed+shards")
+    log, table, state = f"{root}/events", f"{root}/raw", f"{root}/state"
+    days = ["20251101", "20251102", "20251103", "20251104"]
+    events = scan_events(spark, events_path).where(F.col("event_date").isin(days))
+
+    def add(rows):
+        writer = rows.repartition("event_date").write.mode("append")
+        (writer.partitionBy("event_date") if partitioned else writer).parquet(log)
+
+    def run():
+        return _rows(ingest.incremental_event_ingest(spark, log, table, state))
+
+    add(events.where("event_date < '20251104'"))
+    assert diff(run(), _rows(flatten_sessions(events.where("event_date < '20251104'")))) == ""
+    # A row that arrives late for a committed day, and a new day.
+    late = events.where("event_date = '20251102'").limit(1)
+    add(late.unionByName(events.where("event_date = '20251104'")))
+    # Days that have not changed keep their stored rows, so a mark on them survives.
+    marked = ingest.read_raw_sessions(spark, table).withColumn("event_count", F.expr("if(event_date = '20251101', -1L, event_count)"))
+    replace_by_day(checkpointed(marked, "marked"), table)
+    expected = flatten_sessions(scan_events(spark, log)).withColumn("event_count", F.expr("if(event_date = '20251101', -1L, event_count)"))
+    for _ in range(2):
+        assert diff(run(), _rows(expected)) == ""
+    assert ingest.committed_days(spark, state) == set(days)
+
+
+def test_days_that_left_the_log_leave_the_table(spark, events_path):
+    root = scratch_path(spark, "test_gone")
+    log, table, state = f"{root}/events", f"{root}/raw", f"{root}/state"
+    events = scan_events(spark, events_path)
+    for days in (["20251101", "20251102"], ["20251102"]):
+        events.where(F.col("event_date").isin(days)).write.mode("overwrite").parquet(log)
+        ingest.incremental_event_ingest(spark, log, table, state)
+        stored = ingest.read_raw_sessions(spark, table).select("event_date").distinct().collect()
+        assert {r.event_date for r in stored} == set(days) == ingest.committed_days(spark, state)
+
+
 def test_rerun_replaces_days(spark, events_path, expected):
     table = scratch_path(spark, "test_ingest")
     ingest.ingest_event_sessions(spark, events_path, table, "20251101", "20251110")
