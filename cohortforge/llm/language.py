@@ -21,8 +21,6 @@ PIECE_BYTES = 4096
 LEVEL = 9
 #: Least share by which the best total must undercut the runner-up.
 MIN_MARGIN = 0.005
-#: Characters that a text must have for a margin to tell anything: sizes are whole bytes.
-MIN_MEASURED = 80
 
 
 def train_dictionaries(
@@ -70,8 +68,8 @@ def detect_language(
     order on a tie, and `und` for a text that is null or has no letter, or if
     no language was learned.  score is the share by which that total undercuts
     the runner-up's (1 if there is no other language, 0 for `und`).  rejected
-    is true for `und` and where the score is below `min_margin`, but not for a
-    text too short to show a margin.
+    is true for `und` and where the score is below `min_margin`, whatever the
+    text's length.
     """
     known = documents.sparkSession.sparkContext.broadcast(sorted(dictionaries.items()))
 
@@ -106,7 +104,7 @@ def detect_language(
                 best = min(totals)
                 langs.append(names[totals.index(best)])
                 scores.append(1 - best / sorted(totals)[1] if len(totals) > 1 else 1.0)
-                rejected.append(scores[-1] < min_margin and len(text) >= MIN_MEASURED)
+                rejected.append(scores[-1] < min_margin)
             return [langs, scores, rejected]
 
         return detect

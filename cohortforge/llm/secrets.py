@@ -3,13 +3,16 @@
 The patterns are assignments to names such as `password`, access key ids and
 long hexadecimal strings.  What they miss is found by comparing two character
 Markov models, one of random strings and one of ordinary identifiers: a run of
-identifier characters is reported where the sum of its transitions'
+identifier characters is reported where the mean of its transitions'
 log-likelihood ratios passes a threshold.  Both models are counts of character
-pairs in labelled samples, summed by Spark over all of them.
+pairs in labelled samples.  Spark sums those of a corpus; samples made by rule
+add what a corpus may lack, such as names in program code, dates and rules.
 """
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 
 import numpy as np
@@ -28,10 +31,25 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS, MIN_RANDOM = 6, 20, 16
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
-#: Natural-log evidence for "random" at which a string is reported.
-MIN_EVIDENCE = 20.0
+#: Mean natural-log evidence for "random", per pair of characters, at which a string is reported.
+MIN_EVIDENCE = 0.25
 #: Weight, in pairs, of a character's overall share beside its share after the character before.
 BACKOFF = 20.0
+#: Share of each model that takes all characters for equally likely, so that no single pair proves much.
+EVEN_SHARE = 0.05
+
+# Words that names in program code are made of.
+_NAME_WORDS = """
+access account action active address admin agent album alert always amount answer apache array audio author backend backup balance
+batch between binary block board branch browser buffer build button cache calendar callback camera cancel channel chapter charset
+check class client cluster column command comment common company component config connection console constant container content
+context control country create current custom data database date debug decode default delete delivery design detail device digital
+directory disk display document domain download driver duration dynamic edit element email enable encode end engine entry
+environment error event example exception execute export factory failure feature file filter first folder format frame function
+gateway general generate global google graph group handler hash header health height history home host image implementation import
+index info initial input install instance integer interface internal invalid item java join journal json kernel keyboard language
+large last layer layout length level library license limit line link list listener local location logger login
+""".split()
 
 #: Texts held as Python strings or character codes at once; codes take eight times a text's size.
 ROWS_AT_ONCE = 256
@@ -71,6 +89,21 @@ def pair_counts(samples: list[str]) -> np.ndarray:
     return np.bincount((codes[:-1] * _SIZE + codes[1:])[both], minlength=_SIZE * _SIZE)
 
 
+def ordinary_identifiers() -> list[str]:
+    """Names in the usual styles of program code, paths, dates, numbers and rules."""
+    out = []
+    for k in range(4 * len(_NAME_WORDS)):
+        some = [_NAME_WORDS[(7 * k + i * (k % 11 + 1)) % len(_NAME_WORDS)] for i in range(2 + k % 4)]
+        title = "".join(w.title() for w in some)
+        out += ["_".join(some).upper(), *[sign.join(some) for sign in "_-/"], title, some[0] + title[len(some[0]) :], f"{some[0]}/{some[1]}/{title}"]
+    out += [f"{year}-{month:02}-{day:02}{after}" for year in range(2010, 2030) for month in range(1, 13) for day in (1, 15, 28) for after in ("", "/", "_", "T")]
+    return out + [str(7919 * k**4) for k in range(100, 600)] + [c * 1000 for c in "-=_+/0x"]
+
+
+def random_strings() -> list[str]:
+    return [base64.b64encode(hashlib.sha256(b"%d" % k).digest()).decode().rstrip("=") for k in range(1000)]
+
+
 def labelled_samples(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples from a corpus, one row per document: `random` has the values
     that the fixed patterns find, `ordinary` the text without them."""
@@ -98,8 +131,11 @@ def labelled_samples(documents: DataFrame, text_col: str = "text") -> DataFrame:
 def train_randomness(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio (random over ordinary) of each character pair.
 
-    `samples` has the string arrays `random` and `ordinary`.  Rare pairs
-    lean on the second character's overall share.  Counts start at one, so without samples all pairs are alike and nothing is reported.
+    `samples` has the string arrays `random` and `ordinary`.  The samples made by
+    rule are added; all ordinary text together weighs as much as those do, so
+    that a large corpus doesn't hide them.  Rare pairs lean on the second
+    character's overall share.  Without any labelled sample all pairs are alike
+    and nothing is reported.
     """
 
     def count(batches):
@@ -112,15 +148,21 @@ def train_randomness(samples: DataFrame) -> np.ndarray:
         label, pair = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(pair), pa.array(total[label, pair])], ["l", "p", "n"])
 
-    counts = np.ones((2, _SIZE * _SIZE))
+    counts = np.zeros((2, _SIZE * _SIZE))
     # At most one row per label and pair of characters reaches the driver.
     summed = samples.select("random", "ordinary").mapInArrow(count, "l bigint, p bigint, n bigint")
     for label, pair, n in summed.groupBy("l", "p").agg(F.sum("n")).collect():
-        counts[label, pair] += n
+        counts[label, pair] = n
+    if not counts.any():
+        return np.zeros((_SIZE, _SIZE))
+    named = pair_counts(ordinary_identifiers())
+    counts[0] += pair_counts(random_strings())
+    counts[1] = counts[1] / max(1, counts[1].sum()) * named.sum() + named
     tables = counts.reshape(2, _SIZE, _SIZE)
-    alone = tables.sum(axis=1, keepdims=True) / tables.sum(axis=(1, 2), keepdims=True)
-    likely = np.log((tables - 1 + BACKOFF * alone) / (tables.sum(axis=2, keepdims=True) - _SIZE + BACKOFF))
-    return likely[0] - likely[1]
+    alone = (tables.sum(axis=1, keepdims=True) + 1) / (tables.sum(axis=(1, 2), keepdims=True) + _SIZE)
+    likely = (tables + BACKOFF * alone) / (tables.sum(axis=2, keepdims=True) + BACKOFF)
+    random, ordinary = np.log((1 - EVEN_SHARE) * likely + EVEN_SHARE / len(_SYMBOLS))
+    return random - ordinary
 
 
 def find_secrets(
@@ -159,7 +201,7 @@ def find_secrets(
                 steps = np.concatenate([[0.0], evidence[codes[:-1], codes[1:]]])
                 starts = np.concatenate([[0], ends[:-1]])
                 steps[starts] = 0.0
-                for k in np.nonzero(np.add.reduceat(steps, starts) >= min_evidence)[0]:
+                for k in np.nonzero(np.add.reduceat(steps, starts) >= min_evidence * (ends - starts - 1))[0]:
                     i, a, b = owners[k]
                     spans[i].append((a, b, RANDOM))
             out, clean = [], []

@@ -25,3 +25,10 @@ def test_copies_of_a_text_take_one_place(spark):
     rows = [(f"text {i}", "en") for i in range(5) for _ in range(20)]
     sample = train_dictionaries(spark.createDataFrame(rows, "text string, lang string"), sample_texts=5)["en"]
     assert sorted(sample.decode().split("\n")) == ["", *(f"text {i}" for i in range(5))]
+
+
+def test_an_open_language_is_rejected_at_any_length(spark):
+    same = {"aa": prose(1, 500).encode(), "bb": prose(1, 500).encode()}
+    docs = documents(spark, [prose(2, n) for n in (1, 3, 10, 100, 5000)])
+    assert {(r.language.lang, r.language.score, r.language.rejected) for r in detect_language(docs, same).collect()} == {("aa", 0.0, True)}
+    assert not any(r.language.rejected for r in detect_language(docs, same, min_margin=0.0).collect())

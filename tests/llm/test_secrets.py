@@ -44,3 +44,18 @@ def test_rest_of_a_run_beside_a_pattern_is_judged(spark):
     rows = find_secrets(documents(spark, asked), evidence, redacted="#").orderBy("doc_id").collect()
     assert [[s.kind for s in row.secrets.spans] for row in rows] == [["access", "random"], ["random", "access", "random"], ["access"]]
     assert [row.secrets.clean_text for row in rows[:2]] == ["see ## here", "see ### here"]
+
+
+def test_ordinary_identifiers_stay_and_random_strings_of_any_length_go(spark):
+    r, signs = random.Random(7), string.ascii_letters + string.digits
+    evidence = train_randomness(labelled_samples(documents(spark, [f"token={''.join(r.choices(signs, k=32))} {prose(i, 200)}" for i in range(40)])))
+    names = [
+        "MAX_CONNECTION_TIMEOUT_SECONDS", "com/example/project/module/FileReader", "2024-01-15/2024-02-20", "state-of-the-art-approach",
+        "-" * 20, "-" * 300, "=" * 40, "_" * 16, "=-" * 12, "getElementByClassNameAndId", "README_FOR_NEW_CONTRIBUTORS", "12345678901234567890",
+        "usr/local/share/doc/python3", "internationalization", "2024_11_05_backup_final_version",
+    ]
+    found = find_secrets(documents(spark, names), evidence).where("size(secrets.spans) > 0").collect()
+    assert [x.text for x in found] == []
+    for kind in (signs, signs + "+/", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits):
+        asked = ["".join(r.choices(kind, k=16 + i % 30)) for i in range(400)]
+        assert find_secrets(documents(spark, asked), evidence).where("size(secrets.spans) > 0").count() >= 376
