@@ -12,7 +12,8 @@ repeated windows only.  Where phrases share a trigger but differ, as at the
 edges of a copied passage, their windows are sorted in the same way.  All else
 is unique and is never looked at again.
 
-Order matters only up to equality, so 64-bit hashes stand for the strings.
+Order matters only up to equality, so hashes stand for the strings: 128 bits for
+a phrase, 96 for a window.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from cohortforge.llm.texts import with_results
 from cohortforge.runtime import checkpointed
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Base of a second hash, of which 32 bits confirm that two windows are equal.
+_CHECK_BASE = 0xC2B2AE3D27D4EB4F
 _POWERS: dict[int, np.ndarray] = {}
 #: Place and number of windows of a span share one number: the lowest bits hold the number and a mark.
 _SHIFT, _KNOWN, _COUNT = 9, 256, 255
@@ -56,10 +58,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 class Runs:
     """Hashes of runs of units, from sums that are made once per text."""
 
-    def __init__(self, units: np.ndarray):
+    def __init__(self, units: np.ndarray, base: int = _BASE):
         self.sums = np.zeros(len(units) + 1, np.uint64)
-        np.cumsum(units * _powers(_BASE, len(units)), out=self.sums[1:])
-        self.scale = _powers(_INVERSE, len(units) + 1)
+        np.cumsum(units * _powers(base, len(units)), out=self.sums[1:])
+        self.scale = _powers(pow(base, -1, 1 << 64), len(units) + 1)
 
     def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[last] - self.sums[first]) * self.scale[first])
@@ -234,10 +236,11 @@ def repeated_windows(
             made = []
             for units, own in zip(units_of(column), spans.to_pylist()):
                 starts = _places(np.array(own, np.int64))
-                made.append((Runs(units).hashes(starts, starts + window), (starts << _SHIFT) | 1))
+                check = Runs(units, _CHECK_BASE).hashes(starts, starts + window) >> np.uint64(32)
+                made.append((Runs(units).hashes(starts, starts + window), check, (starts << _SHIFT) | 1))
             offsets = pa.array(np.concatenate([[0], np.cumsum([len(m[0]) for m in made])]), pa.int32())
-            parts = [np.concatenate([m[i].astype(np.uint64) for m in made]).view(np.int64) for i in range(2)]
-            return [pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(p) for p in parts], ["key", "span"]))]
+            parts = [np.concatenate([m[i].astype(np.uint64) for m in made]).view(np.int64) for i in range(3)]
+            return [pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(p) for p in parts], ["key", "content", "span"]))]
 
         return run
 
@@ -246,9 +249,8 @@ def repeated_windows(
     parsed = _marked(parsed.select("doc", "mark", F.inline("parse.rows")))
     copies = checkpointed(_sorted_copies(parsed), "phrases")
     asked = texts.join(_by_text(copies.where("open")), ["doc", "mark"])
-    fields = "rows array<struct<key:bigint,span:bigint>>"
     edges = with_results(asked, ["text", "spans"], compare, fields, "edge", ["doc", "mark"])
-    edges = _marked(edges.select("doc", "mark", F.inline("edge.rows"))).withColumn("content", F.lit(0).cast("bigint"))
+    edges = _marked(edges.select("doc", "mark", F.inline("edge.rows")))
     found = copies.where("not open").unionByName(_sorted_copies(edges).where("not open"))
     return texts.join(_by_text(found), ["doc", "mark"], "left")
 
