@@ -87,13 +87,13 @@ def _event_fields() -> list[Column]:
     ]
 
 
-def project_event_fields(events: DataFrame) -> DataFrame:
-    """One flat row per event with the nested fields lifted to columns.
+def project_event_fields(events: DataFrame, *more: Column) -> DataFrame:
+    """One flat row per event with the nested fields lifted to columns, and `more` columns.
 
     The struct fields are selected before any grouping, because the alias
     `traffic_source` would otherwise shadow the struct of the same name.
     """
-    return events.select(*_event_fields())
+    return events.select(*_event_fields(), *more)
 
 
 def require_field(events: DataFrame, field: str) -> None:
@@ -112,6 +112,20 @@ def _first_value(name: str) -> Column:
     return F.min(first)["value"].alias(name)
 
 
+def session_measures() -> list[Column]:
+    """What a group of flat event rows adds up to."""
+    name = F.col("event_name")
+    return [
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(name == PAGE_VIEW_EVENT).alias("pageviews"),
+        F.count_if(name == PURCHASE_EVENT).alias("transactions"),
+        F.sum("revenue").alias("revenue"),
+        F.count_if(name == ADD_TO_CART_EVENT).alias("add_to_cart_events"),
+        F.min("event_timestamp").alias("session_start"),
+        F.max("event_timestamp").alias("session_end"),
+    ]
+
+
 def flatten_sessions(
     events: DataFrame, session_key: str = SESSION_ID_PARAM, carried: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -131,14 +145,7 @@ def flatten_sessions(
         event_param_int(F.col("event_params"), session_key).alias("session_id"),
         *[F.col(field).alias(name) for name, field in carried.items()],
     )
-    name = F.col("event_name")
     return flat.groupBy(*GROUP_KEYS).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_if(name == PAGE_VIEW_EVENT).alias("pageviews"),
-        F.count_if(name == PURCHASE_EVENT).alias("transactions"),
-        F.sum("revenue").alias("revenue"),
-        F.count_if(name == ADD_TO_CART_EVENT).alias("add_to_cart_events"),
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
+        *session_measures(),
         *[_first_value(name) for name in carried],
     ).select(*RAW_SESSION_SCHEMA.fieldNames(), *carried)

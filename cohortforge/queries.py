@@ -36,6 +36,8 @@ from cohortforge.operators.cleaning import (
     typed_sessions,
 )
 from cohortforge.operators.planning import detectable_effects
+from cohortforge.operators.recovery import GAP_MINUTES
+from cohortforge.operators.recovery import recover_sessions as recover_transform
 from cohortforge.operators.sessions import extract_event_param as param_transform
 from cohortforge.operators.sessions import flatten_sessions as flatten_transform
 from cohortforge.operators.sessions import project_event_fields as project_transform
@@ -138,6 +140,11 @@ def ingest_event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_event_sessions(spark, _path(data_dir, "ga_events"), scratch_path(spark, "raw_sessions"))
 
 
+def recover_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Whole sessions, written as a table; events without a session id join the session around them."""
+    return checkpointed(recover_transform(_events(spark, data_dir), gap_minutes=gap_minutes), "recovered_sessions")
+
+
 def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "incremental_ingest")
     return ingest.incremental_event_ingest(spark, _path(data_dir, "ga_events"), f"{root}/raw_sessions", f"{root}/state")

@@ -5,7 +5,8 @@ from statistics import NormalDist
 import pytest
 from pyspark.sql import functions as F
 
-from cohortforge.operators.metrics import MEAN_METRICS, compare_metric, experiment_scorecard, metric_intervals, metric_table
+from cohortforge.operators.metrics import MEAN_METRICS, compare_metric, experiment_scorecard, metric_intervals, metric_table, single_metric
+from cohortforge.operators.profiling import variant_means
 
 COLUMNS = ("experiment_id", "variant", "converted", "revenue", "add_to_cart_events", "pageviews",
            "session_duration_sec", "engagement_score", "is_bounce_proxy")
@@ -123,3 +124,19 @@ def test_lifts_are_null_when_an_arm_is_empty(spark):
 def test_metric_intervals_cover_every_mean_metric(spark):
     names = [r.metric_name for r in metric_intervals(_sessions(spark, [0, 0, 10, 30], [0, 10, 20, 60]).withColumn("user_pseudo_id", F.uuid())).collect()]
     assert names == [m[1] for m in MEAN_METRICS]
+
+
+def test_each_metric_reads_its_own_column(spark):
+    kinds = ("string", "string", "int", "double", "bigint", "bigint", "double", "double", "int")
+    rows = [("e", "control", 0, 10.0, 2, 4, 50.0, 1.5, 1), ("e", "control", 1, 30.0, 4, 8, 70.0, 2.5, 0), ("e", "treatment", 1, 50.0, 9, 30, 90.0, 8.0, 1)]
+    sessions = spark.createDataFrame(rows, ",".join(f"{c} {t}" for c, t in zip(COLUMNS, kinds)))
+    expected = {
+        "conversion_rate": (0.5, 1.0), "revenue_per_session": (20.0, 50.0), "add_to_cart_rate": (3.0, 9.0), "avg_pageviews": (6.0, 30.0),
+        "avg_session_duration": (60.0, 90.0), "avg_engagement_score": (2.0, 8.0), "bounce_rate": (0.5, 1.0), "session_depth": (6.0, 30.0),
+    }
+    card = _by_name(experiment_scorecard(sessions))
+    for name, (c, t) in expected.items():
+        for row in (card[name], single_metric(sessions, name).first()):
+            assert (row.control_mean, row.treatment_mean, row.absolute_lift, row.control_n, row.treatment_n) == (c, t, t - c, 2, 1)
+    means = {(r.stage, r.variant): tuple(r)[3:] for r in variant_means({"before": sessions, "after": sessions.limit(2)}).collect()}
+    assert means == {("before", "control"): (0.5, 20.0, 6.0, 3.0, 60.0), ("before", "treatment"): (1.0, 50.0, 30.0, 9.0, 90.0), ("after", "control"): (0.5, 20.0, 6.0, 3.0, 60.0)}
