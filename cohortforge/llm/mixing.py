@@ -30,7 +30,7 @@ SCHEDULES = ((5.5, 4.5), (2.0, 2.0), (0.5, 1.5))
 #: Most times that a document is read.
 MOST_REPEATS = 3
 #: Documents of a source that are put in order together, about.
-ROWS_IN_PART = 20_000
+ROWS_IN_PART = 2_000
 
 
 def source_targets(sources: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDULES, repeats: int = MOST_REPEATS) -> DataFrame:
