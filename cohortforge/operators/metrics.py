@@ -201,11 +201,30 @@ INTERVAL_COLUMNS = (
 )
 
 
+def interval_totals(sessions: DataFrame, by: Sequence[str], metrics: Sequence[tuple[str, str, str]] = MEAN_METRICS) -> DataFrame:
+    """Sum and number of the values behind each metric, per combination of the `by` columns."""
+    totals = []
+    for i, (_, _, column) in enumerate(metrics):
+        totals += [F.sum(F.col(column).cast("double")).alias(f"_s{i}"), F.count(column).alias(f"_c{i}")]
+    return sessions.groupBy(*by).agg(*totals)
+
+
 def metric_intervals(
     assigned: DataFrame,
     metrics: Sequence[tuple[str, str, str]] = MEAN_METRICS,
     confidence: float = 0.95,
     group_cols: Sequence[str] = ("experiment_id",),
+) -> DataFrame:
+    """`user_intervals` of sessions that have their user's arm."""
+    users = interval_totals(assigned, [*group_cols, "variant", "user_pseudo_id"], metrics)
+    return user_intervals(users, metrics, confidence, group_cols)
+
+
+def user_intervals(
+    users: DataFrame,
+    metrics: Sequence[tuple[str, str, str]] = MEAN_METRICS,
+    confidence: float = 0.95,
+    group_cols: Sequence[str] = ("experiment_id",),
 ) -> DataFrame:
     """Normal-approximation confidence interval of each metric's absolute lift.
 
@@ -217,18 +236,17 @@ def metric_intervals(
     k / (k - 1) * sum (s_u - mean * c_u)^2 / (sum c_u)^2 over its k users.
     `control_n` and `treatment_n` count the non-null values behind each mean.
     The error, interval and statistic are null when an arm has fewer than two
-    users; the statistic is also null when the error is 0.  Totals per user are
-    summed first, so even a busy user is combined before the shuffle.
-    Values are rounded half to even to 6 decimals after computing.
+    users; the statistic is also null when the error is 0.  `users` has a row of
+    `interval_totals` and the variant for each user, who so is one row in any
+    join that adds the arm.  Values are rounded half to even to 6 decimals after computing.
     """
     if not 0 < confidence < 1:
         raise ValueError(f"confidence must be between 0 and 1, got {confidence}")
     z = NormalDist().inv_cdf(0.5 + confidence / 2)
     group_cols = list(group_cols)
     ctrl, treat = _arm(CONTROL), _arm(TREATMENT)
-    totals, aggs, entries = [], [], []
-    for i, (_, name, column) in enumerate(metrics):
-        totals += [F.sum(F.col(column).cast("double")).alias(f"_s{i}"), F.count(column).alias(f"_c{i}")]
+    aggs, entries = [], []
+    for i, (_, name, _) in enumerate(metrics):
         s, c = F.col(f"_s{i}"), F.col(f"_c{i}").cast("double")
         fields = []
         for arm, side in ((ctrl, "c"), (treat, "t")):
@@ -245,7 +263,6 @@ def metric_intervals(
                 F.coalesce(n, F.lit(0.0)).alias(f"_{side}_n"),
             ]
         entries.append(F.struct(F.lit(i).alias("_order"), F.lit(name).alias("metric_name"), *fields))
-    users = assigned.groupBy(*group_cols, "variant", "user_pseudo_id").agg(*totals)
     rows = users.groupBy(*group_cols).agg(*aggs).select(*group_cols, F.inline(F.array(*entries)))
     named = {"_c_mean": "control_mean", "_t_mean": "treatment_mean", "_c_n": "control_n", "_t_n": "treatment_n"}
     rows = rows.withColumnsRenamed(named)

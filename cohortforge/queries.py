@@ -518,9 +518,10 @@ def revenue_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_confidence_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """Standard error, normal confidence interval and z statistic of each
     scorecard mean's lift, per valid experiment."""
-    return met.metric_intervals(_assigned(spark, data_dir), confidence=confidence).select(
-        "experiment_id", *met.INTERVAL_COLUMNS
-    )
+    sessions, configs = _sessions(spark, data_dir), _configs(spark, data_dir)
+    windowed = asg.sessions_in_window(sessions, asg.valid_experiments(configs))
+    users = asg.attach_variants(met.interval_totals(windowed, ["experiment_id", "user_pseudo_id"]), asg.enrol(sessions, configs))
+    return met.user_intervals(users, confidence=confidence).select("experiment_id", *met.INTERVAL_COLUMNS)
 
 
 def scorecard_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
