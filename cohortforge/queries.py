@@ -35,6 +35,7 @@ from cohortforge.operators.cleaning import (
     session_features,
     typed_sessions,
 )
+from cohortforge.operators.false_alarms import false_alarm_rates
 from cohortforge.operators.planning import detectable_effects
 from cohortforge.operators.recovery import GAP_MINUTES
 from cohortforge.operators.recovery import recover_sessions as recover_transform
@@ -546,6 +547,11 @@ def plan_experiment(
     return detectable_effects(_clean(spark, data_dir) if history else _features(spark, data_dir), configs, plan)
 
 
+def aa_test(spark: SparkSession, data_dir: str, redraws: int = 1000) -> DataFrame:
+    """How often each experiment's measurement would report an effect when there is none."""
+    return false_alarm_rates(_sessions(spark, data_dir), _configs(spark, data_dir), redraws)
+
+
 # Arms that visitors were shown
 
 
