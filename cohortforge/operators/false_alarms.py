@@ -39,7 +39,7 @@ def result_counts(sessions: DataFrame, configs: DataFrame) -> DataFrame:
     return rows.groupBy(*_GROUP, "value").agg(F.count("*").alias("n"))
 
 
-def _generator(seed: int, *key):
+def generator(seed: int, *key):
     """Random numbers that depend on the key alone, so a task that runs again draws the same."""
     import hashlib
 
@@ -60,7 +60,7 @@ def treated_sums(counts: DataFrame, quotas: DataFrame, redraws: int, seed: int)
 
     def split(key, parts):
         parts = parts.sort_values("part")
-        rng, rest, left, treated = _generator(seed, *key), int(parts["n"].sum()), int(parts["quota"].iloc[0]), []
+        rng, rest, left, treated = generator(seed, *key), int(parts["n"].sum()), int(parts["quota"].iloc[0]), []
         for n in parts["n"]:
             rest -= n
             treated.append(rng.hypergeometric(n, rest, left, size=redraws))
@@ -72,7 +72,7 @@ def treated_sums(counts: DataFrame, quotas: DataFrame, redraws: int, seed: int)
         import pandas as pd
 
         values = values.sort_values("value")
-        rng, rest, left = _generator(seed, *key), int(values["n"].sum()), np.asarray(shares["treated"].iloc[0])
+        rng, rest, left = generator(seed, *key), int(values["n"].sum()), np.asarray(shares["treated"].iloc[0])
         total, squares = np.zeros(redraws), np.zeros(redraws)
         for value, n in zip(values["value"], values["n"]):
             rest -= n

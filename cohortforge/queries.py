@@ -37,6 +37,7 @@ from cohortforge.operators.cleaning import (
 )
 from cohortforge.operators.false_alarms import false_alarm_rates
 from cohortforge.operators.planning import detectable_effects
+from cohortforge.operators.quantile_lifts import quantile_lifts as quantile_transform
 from cohortforge.operators.recovery import GAP_MINUTES
 from cohortforge.operators.recovery import recover_sessions as recover_transform
 from cohortforge.operators.sessions import extract_event_param as param_transform
@@ -622,6 +623,11 @@ def experiment_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.experiment_interactions(*_exposed_windows(spark, data_dir))
 
 
+def quantile_lifts(spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.5, 0.9)) -> DataFrame:
+    """Typical and large purchases and visits by the arm that was shown."""
+    return quantile_transform(asg.attach_variants(*_exposed_windows(spark, data_dir)), quantiles)
+
+
 def retention_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of users that came back in each week after they first saw their arm."""
     return out.retention_by_arm(_features(spark, data_dir), resolve_exposures(spark, data_dir))
