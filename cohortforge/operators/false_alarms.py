@@ -1,10 +1,7 @@
 """How often a test of the lift raises an alarm although the treatment does nothing.
 
 The arms are drawn again many times by the rules of enrolment, and each draw is
-tested.  Only how many users of each result are treated matters to the test, so
-users with equal results are counted first and a draw says how many of each
-count it treats (a hypergeometric number).  The work follows the number of
-distinct results, not of users.
+tested.
 """
 
 from __future__ import annotations
@@ -12,18 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.operators.arm_draws import GROUP, treated_moments
 from cohortforge.operators.assignment import sessions_in_window, strata_columns, user_strata, valid_experiments
 from cohortforge.runtime import checkpointed
 
-#: Parts into which the distinct results of a stratum are dealt, each drawn by its own task.
-PARTS = 64
 #: A lift this many standard errors from zero raises an alarm.
 ALARM = 1.96
-_GROUP = ("experiment_id", "stratum", "metric_name")
 
 
 def result_counts(sessions: DataFrame, configs: DataFrame) -> DataFrame:
-    """_GROUP, value and n: how many eligible users of a stratum have each result.
+    """GROUP, value and n: how many eligible users of a stratum have each result.
 
     A user's result is whether any session converted, and the sum of revenue and
     of pageviews.  Revenue is rounded to six digits, so that sums taken in another order are equal.
@@ -36,57 +31,7 @@ def result_counts(sessions: DataFrame, configs: DataFrame) -> DataFrame:
     )
     entries = [F.struct(F.lit(m).alias("metric_name"), F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias("value")) for m in ("converted", "revenue", "pageviews")]
     rows = strata.join(results, keys).select("experiment_id", "stratum", F.inline(F.array(*entries)))
-    return rows.groupBy(*_GROUP, "value").agg(F.count("*").alias("n"))
-
-
-def generator(seed: int, *key):
-    """Random numbers that depend on the key alone, so a task that runs again draws the same."""
-    import hashlib
-
-    import numpy as np
-
-    text = "\0".join(map(str, (seed, *key)))
-    return np.random.default_rng(int.from_bytes(hashlib.sha256(text.encode()).digest()[:16], "big"))
-
-
-def treated_sums(counts: DataFrame, quotas: DataFrame, redraws: int, seed: int) -> DataFrame:
-    """experiment_id, metric_name, redraw, and total and squares of the treated users' values.
-
-    `quotas` says how many users of each stratum a draw treats.  A draw first
-    splits them among the parts of the stratum, then each part among its values.
-    """
-    counts = counts.withColumn("part", F.pmod(F.xxhash64("value"), F.lit(PARTS)).cast("int"))
-    sizes = counts.groupBy(*_GROUP, "part").agg(F.sum("n").alias("n")).join(quotas, ["experiment_id", "stratum"])
-
-    def split(key, parts):
-        parts = parts.sort_values("part")
-        rng, rest, left, treated = generator(seed, *key), int(parts["n"].sum()), int(parts["quota"].iloc[0]), []
-        for n in parts["n"]:
-            rest -= n
-            treated.append(rng.hypergeometric(n, rest, left, size=redraws))
-            left = left - treated[-1]
-        return parts[[*_GROUP, "part"]].assign(treated=treated)
-
-    def add_up(key, values, shares):
-        import numpy as np
-        import pandas as pd
-
-        values = values.sort_values("value")
-        rng, rest, left = generator(seed, *key), int(values["n"].sum()), np.asarray(shares["treated"].iloc[0])
-        total, squares = np.zeros(redraws), np.zeros(redraws)
-        for value, n in zip(values["value"], values["n"]):
-            rest -= n
-            treated = rng.hypergeometric(n, rest, left)
-            left = left - treated
-            total += treated * value
-            squares += treated * value**2
-        return pd.DataFrame({"experiment_id": [key[0]], "metric_name": [key[2]], "total": [total], "squares": [squares]})
-
-    shares = sizes.groupBy(*_GROUP).applyInPandas(split, "experiment_id string, stratum string, metric_name string, part int, treated array<bigint>")
-    both = counts.groupBy(*_GROUP, "part").cogroup(shares.groupBy(*_GROUP, "part"))
-    sums = both.applyInPandas(add_up, "experiment_id string, metric_name string, total array<double>, squares array<double>")
-    rows = sums.select("experiment_id", "metric_name", F.posexplode(F.arrays_zip("total", "squares")).alias("redraw", "s"))
-    return rows.groupBy("experiment_id", "metric_name", "redraw").agg(F.sum("s.total").alias("total"), F.sum("s.squares").alias("squares"))
+    return rows.groupBy(*GROUP, "value").agg(F.count("*").alias("n"))
 
 
 def _mean_and_error(n: Column, total: Column, squares: Column) -> tuple[Column, Column]:
@@ -99,20 +44,22 @@ def false_alarm_rates(sessions: DataFrame, configs: DataFrame, redraws: int = 10
 
     Sound measurement gives about 0.05.  One row per valid experiment with
     eligible users and metric; each metric has draws of its own.  The rate is null
-    if an arm has fewer than two users.  A stratum may hold up to a billion users.
+    if an arm has fewer than two users.
     """
     valid = valid_experiments(configs)
     counts = checkpointed(result_counts(sessions, valid), "result_counts")
     # Values count from the least one: users who are all alike then differ by exactly nothing.
     group = ["experiment_id", "metric_name"]
-    counts = counts.join(F.broadcast(counts.groupBy(*group).agg(F.min("value").alias("least"))), group).withColumn("value", F.col("value") - F.col("least"))
+    value = F.col("value") - F.col("least")
+    counts = counts.join(F.broadcast(counts.groupBy(*group).agg(F.min("value").alias("least"))), group).select(
+        *GROUP, F.lit(1.0).alias("count"), value.alias("total"), (value * value).alias("squares"), "n"
+    )
     strata = counts.where("metric_name = 'converted'").groupBy("experiment_id", "stratum").agg(F.sum("n").alias("n"))
     strata = strata.join(F.broadcast(valid.select("experiment_id", "treatment_split")), "experiment_id")
     quotas = strata.select("experiment_id", "stratum", "n", F.floor(F.col("n").cast("double") * F.col("treatment_split")).alias("quota"))
     arms = quotas.groupBy("experiment_id").agg(F.sum("n").alias("users"), F.sum("quota").alias("treated_users"))
-    n, value = F.col("n"), F.col("value")
-    everyone = counts.groupBy(*group).agg(F.sum(n * value).alias("all_total"), F.sum(n * value * value).alias("all_squares"))
-    drawn = treated_sums(counts.drop("least"), quotas.drop("n"), redraws, seed).join(F.broadcast(everyone), group).join(F.broadcast(arms), "experiment_id")
+    everyone = counts.groupBy(*group).agg(*[F.sum(F.col("n") * F.col(m)).alias(f"all_{m}") for m in ("total", "squares")])
+    drawn = treated_moments(counts, quotas.drop("n"), redraws, seed).join(F.broadcast(everyone), group).join(F.broadcast(arms), "experiment_id")
     enough = (F.col("treated_users") > 1) & (F.col("users") - F.col("treated_users") > 1)
     sides = (
         (F.when(enough, F.col("treated_users")), F.col("total"), F.col("squares")),

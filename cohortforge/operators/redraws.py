@@ -2,10 +2,7 @@
 
 If the treatment did nothing, any other choice of as many treated users would
 have been as good.  The p-value of a lift is the share of such choices whose
-lift is at least as far from zero.  Each redraw orders an experiment's users
-anew and treats the first ones.  The order is a keyed permutation of the
-users' ranks (a Feistel network), which each task works out for its own users,
-so a redraw needs no exchange of rows: only sums per redraw are shuffled.
+lift is at least as far from zero.
 """
 
 from __future__ import annotations
@@ -13,121 +10,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.draws import uniform
+from cohortforge.operators.arm_draws import GROUP, MOMENTS, treated_moments
 from cohortforge.operators.assignment import TREATMENT
 from cohortforge.operators.metrics import MEAN_METRICS, RESULT_COLUMNS, VOLATILITY_METRIC, metric_table
-from cohortforge.operators.ranking import exact_rank
 from cohortforge.runtime import checkpointed
 
 #: Metrics of which less is better.
 LESS_IS_BETTER = ("bounce_rate", "revenue_volatility")
 #: Lifts that differ by less are equal.
 TIE = 1e-9
-_COLUMNS = tuple(dict.fromkeys(column for _, _, column in MEAN_METRICS))
-_BUYERS = 2 * len(_COLUMNS)
-_WIDTH = _BUYERS + 3
+#: Users' sums are rounded to this many digits, so that sums taken in another order are equal.
+_DIGITS = 10
+_VOLATILITY = VOLATILITY_METRIC[1]
 
 
-def user_totals(sessions: DataFrame) -> DataFrame:
-    """Per experiment and user: sum and count of each column that a metric
-    averages, then number, sum and sum of squares of positive revenues."""
+def user_results(sessions: DataFrame, metrics: DataFrame) -> DataFrame:
+    """GROUP, MOMENTS, `n` and `treated`: how many users, and treated ones, have each result.
+
+    `metrics` (experiment_id, metric_name) says which are wanted.  A result holds
+    number and sum of a user's values, for volatility of positive revenues with their squares.
+    """
     revenue = F.when(F.col("revenue") > 0, F.col("revenue"))
-    parts = [f(c) for c in _COLUMNS for f in (F.sum, F.count)] + [F.count(revenue), F.sum(revenue), F.sum(revenue * revenue)]
-    totals = F.array(*[F.coalesce(p.cast("double"), F.lit(0.0)) for p in parts])
-    return sessions.groupBy("experiment_id", "user_pseudo_id", "variant").agg(totals.alias("totals"))
+    columns = {c: F.col(c) for _, _, c in MEAN_METRICS}
+    sums = [F.struct(F.count(v), F.sum(v), F.lit(0.0)).alias(f"_{c}") for c, v in columns.items()]
+    sums.append(F.struct(F.count(revenue), F.sum(revenue), F.sum(revenue * revenue)).alias("_buyers"))
+    users = sessions.groupBy("experiment_id", "user_pseudo_id", "variant").agg(*sums)
+    sources = {name: f"_{column}" for _, name, column in MEAN_METRICS} | {_VOLATILITY: "_buyers"}
+
+    def result(name: str, source: str) -> Column:
+        numbers = [F.round(F.coalesce(F.col(f"{source}.col{i}").cast("double"), F.lit(0.0)), _DIGITS) for i in (1, 2, 3)]
+        return F.struct(F.lit(name).alias("metric_name"), *[n.alias(m) for n, m in zip(numbers, MOMENTS)])
+
+    rows = users.select("experiment_id", "variant", F.inline(F.array(*[result(*s) for s in sources.items()])))
+    wanted = rows.join(F.broadcast(metrics.select("experiment_id", "metric_name").distinct()), ["experiment_id", "metric_name"])
+    return wanted.withColumn("stratum", F.lit("")).groupBy(*GROUP, *MOMENTS).agg(
+        F.count("*").alias("n"), F.count_if(F.col("variant") == TREATMENT).alias("treated")
+    )
 
 
-def _sums() -> Column:
-    return F.array(*[F.sum(F.col("totals")[i]) for i in range(_WIDTH)])
+def _measure(count: Column, total: Column, squares: Column) -> Column:
+    """An arm's mean, or for volatility its sample deviation; null without enough values."""
+    spread = F.greatest(squares - F.try_divide(total * total, count), F.lit(0.0))
+    deviation = F.when(count > 1, F.sqrt(F.try_divide(spread, count - 1)))
+    return F.when(F.col("metric_name") == _VOLATILITY, deviation).otherwise(F.try_divide(total, count))
 
 
-def treated_totals(users: DataFrame, redraws: int, seed: int) -> DataFrame:
-    """Per experiment and redraw: `treated`, the totals of the users treated in it, and `total`, of all."""
-    sizes = users.groupBy("experiment_id").agg(F.count_if(F.col("variant") == TREATMENT).alias("quota"), _sums().alias("total"))
-    scored = users.withColumn("_u", uniform(seed, "redraw", F.col("experiment_id"), F.col("user_pseudo_id")))
-    ranked = exact_rank(scored, ["experiment_id"], "_u", ["user_pseudo_id"]).join(
-        F.broadcast(sizes.select("experiment_id", "quota")), "experiment_id"
-    )
-    rows = ranked.select("experiment_id", (F.col("_rank") - 1).alias("rank"), F.col("_group_n").alias("n"), "quota", "totals")
-    width, block = _WIDTH, 512
-
-    def add_up(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def mixed(x):
-            x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-            x = (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
-            return x ^ (x >> np.uint64(32))
-
-        keys = mixed(np.arange(1, redraws + 1, dtype=np.uint64) + (np.uint64(seed) << np.uint64(32)))[:, None]
-
-        def places(ranks, n):
-            """Place of each rank in each redraw's order; places past n are permuted again."""
-            half = np.uint64(max(4, (int(n - 1).bit_length() + 1) // 2))
-            mask = np.uint64((1 << int(half)) - 1)
-            out = np.broadcast_to(ranks, (redraws, len(ranks))).copy()
-            key = np.broadcast_to(keys, out.shape)
-            open_ = np.ones(out.shape, bool)
-            while open_.any():
-                left, right, own = out[open_] >> half, out[open_] & mask, key[open_]
-                for turn in range(1, 7):
-                    left, right = right, left ^ (mixed(right + own * np.uint64(2 * turn + 1)) & mask)
-                made = (left << half) | right
-                out[open_] = made
-                open_[open_] = made >= n
-            return out
-
-        sums = {}
-        for batch in batches:
-            for name in pc.unique(batch.column(0)).to_pylist():
-                part = batch.filter(pc.equal(batch.column(0), name))
-                ranks = part.column(1).to_numpy().astype(np.uint64)
-                n, quota = part.column(2)[0].as_py(), part.column(3)[0].as_py()
-                values = part.column(4).flatten().to_numpy().reshape(-1, width)
-                total = sums.setdefault(name, np.zeros((redraws, width)))
-                for at in range(0, len(ranks), block):
-                    treated = places(ranks[at : at + block], n) < quota
-                    total += treated.astype(np.float64) @ values[at : at + block]
-        for name, total in sums.items():
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(redraws + 1) * width, pa.int32()), pa.array(total.ravel()))
-            columns = [pa.array([name] * redraws), pa.array(np.arange(redraws)), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["experiment_id", "redraw", "totals"])
-
-    parts = rows.mapInArrow(add_up, "experiment_id string, redraw bigint, totals array<double>")
-    drawn = parts.groupBy("experiment_id", "redraw").agg(_sums().alias("treated"))
-    return drawn.join(F.broadcast(sizes.select("experiment_id", "total")), "experiment_id")
-
-
-def _deviation(n: Column, total: Column, squares: Column) -> Column:
-    spread = F.greatest(squares - F.try_divide(total * total, n), F.lit(0.0))
-    return F.when(n > 1, F.sqrt(F.try_divide(spread, n - 1)))
-
-
-def redrawn_lifts(drawn: DataFrame) -> DataFrame:
-    """(experiment_id, metric_name, lift) of every redraw; null where an arm has no value."""
-    treated = [F.col("treated")[i] for i in range(_WIDTH)]
-    rest = [F.col("total")[i] - t for i, t in enumerate(treated)]
-    entries = []
-    for _, name, column in MEAN_METRICS:
-        at = 2 * _COLUMNS.index(column)
-        lift = F.try_divide(treated[at], treated[at + 1]) - F.try_divide(rest[at], rest[at + 1])
-        entries.append(F.struct(F.lit(name).alias("metric_name"), lift.alias("lift")))
-    lift = _deviation(*treated[_BUYERS:]) - _deviation(*rest[_BUYERS:])
-    entries.append(F.struct(F.lit(VOLATILITY_METRIC[1]).alias("metric_name"), lift.alias("lift")))
-    return drawn.select("experiment_id", F.inline(F.array(*entries)))
-
-
-def lift_p_values(users: DataFrame, lifts: DataFrame, redraws: int = 1000, seed: int = 42) -> DataFrame:
-    """(experiment_id, metric_name, p_value) for the real `lifts` (absolute_lift) of `users` (see `user_totals`).
-
-    Equal input gives equal p-values.  `users` is read three times.
+def lift_p_values(results: DataFrame, lifts: DataFrame, redraws: int = 1000, seed: int = 42) -> DataFrame:
+    """(experiment_id, metric_name, p_value) for the real `lifts` (absolute_lift) of users with `results` (see `user_results`).
+
+    Equal input gives equal p-values.  Redraws without a lift don't count.  `results` is read several times.
     """
-    real = lifts.select("experiment_id", "metric_name", "absolute_lift").distinct()
-    far = F.abs("lift") >= F.abs("absolute_lift") - TIE
-    both = redrawn_lifts(treated_totals(users, redraws, seed)).join(F.broadcast(real), ["experiment_id", "metric_name"])
-    return both.groupBy("experiment_id", "metric_name").agg(F.avg(far.cast("double")).alias("p_value"))
+    keys = ["experiment_id", "metric_name"]
+    everyone = results.groupBy(*keys).agg(*[F.sum(F.col("n") * F.col(m)).alias(f"all_{m}") for m in MOMENTS], F.sum("treated").alias("quota"))
+    quotas = everyone.groupBy("experiment_id").agg(F.max("quota").alias("quota")).withColumn("stratum", F.lit(""))
+    drawn = treated_moments(results.drop("treated"), quotas, redraws, seed).join(F.broadcast(everyone), keys)
+    lift = _measure(*[F.col(m) for m in MOMENTS]) - _measure(*[F.col(f"all_{m}") - F.col(m) for m in MOMENTS])
+    real = lifts.select(*keys, "absolute_lift").distinct()
+    far = F.abs(lift) >= F.abs("absolute_lift") - TIE
+    return drawn.join(F.broadcast(real), keys).groupBy(*keys).agg(F.avg(far.cast("double")).alias("p_value"))
 
 
 def configured_metrics(configs: DataFrame) -> DataFrame:
@@ -139,7 +79,7 @@ def configured_metrics(configs: DataFrame) -> DataFrame:
     guardrails = F.coalesce("guardrail_metrics", F.array().cast("array<string>"))
     both = F.concat(named("primary", F.array("primary_metric")), named("guardrail", guardrails))
     rows = configs.select("experiment_id", F.inline(both)).where("metric_name is not null").distinct()
-    return rows.withColumn("known", F.col("metric_name").isin(*[name for _, name, _ in MEAN_METRICS], VOLATILITY_METRIC[1]))
+    return rows.withColumn("known", F.col("metric_name").isin(*[name for _, name, _ in MEAN_METRICS], _VOLATILITY))
 
 
 def experiment_readout(sessions: DataFrame, configs: DataFrame, redraws: int = 1000, seed: int = 42) -> DataFrame:
@@ -148,9 +88,10 @@ def experiment_readout(sessions: DataFrame, configs: DataFrame, redraws: int = 1
     `sessions` have the arm that their user saw.
     """
     table = checkpointed(metric_table(sessions, digits=None, undefined=True), "metrics")
-    chances = lift_p_values(checkpointed(user_totals(sessions), "user_totals"), table, redraws, seed)
+    metrics = configured_metrics(configs).where("known")
+    chances = lift_p_values(checkpointed(user_results(sessions, metrics), "user_results"), table, redraws, seed)
     lift = F.col("absolute_lift")
     worse = F.when(F.col("metric_name").isin(*LESS_IS_BETTER), lift > 0).otherwise(lift < 0)
     keys = ["experiment_id", "metric_name"]
-    rows = configured_metrics(configs).where("known").join(table, keys).join(chances, keys, "left")
+    rows = metrics.join(table, keys).join(chances, keys, "left")
     return rows.select("experiment_id", "role", *RESULT_COLUMNS, worse.alias("worse"), "p_value")

@@ -6,6 +6,7 @@ from statistics import mean, variance
 
 import pytest
 
+from cohortforge.operators import arm_draws
 from cohortforge.operators.false_alarms import false_alarm_rates
 from cohortforge.sources.tables import EXPERIMENT_CONFIG_SCHEMA
 
@@ -35,7 +36,9 @@ def _alarm(treated, control):
     return abs(mean(treated) - mean(control)) > 1.96 * (variance(treated) / len(treated) + variance(control) / len(control)) ** 0.5
 
 
-def test_rates_match_all_possible_draws(spark, sessions, users):
+@pytest.mark.parametrize("results_in_part", [2, 4096])
+def test_rates_match_all_possible_draws(spark, sessions, users, monkeypatch, results_in_part):
+    monkeypatch.setattr(arm_draws, "RESULTS_IN_PART", results_in_part)
     start = date(2025, 11, 1)
     configs = [_config("plain", 0.4, (), start), _config("strata", 0.5, ("device_type",), start), _config("tiny", 0.1, (), start), _config("broken", 2.0)]
     table = spark.createDataFrame(configs, EXPERIMENT_CONFIG_SCHEMA)
