@@ -126,6 +126,13 @@ def session_measures() -> list[Column]:
     ]
 
 
+def merged_measures() -> list[Column]:
+    """The measures of a session whose events were added up in several rows."""
+    ends = {"session_start": F.min, "session_end": F.max}
+    names = [f.name for f in RAW_SESSION_SCHEMA if f.name not in GROUP_KEYS]
+    return [ends.get(name, F.sum)(name).alias(name) for name in names]
+
+
 def flatten_sessions(
     events: DataFrame, session_key: str = SESSION_ID_PARAM, carried: Mapping[str, str] | None = None
 ) -> DataFrame:

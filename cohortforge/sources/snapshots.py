@@ -32,6 +32,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under `path` (empty when it is absent)."""
     fs, hpath, _ = _fs_and_path(spark, path)

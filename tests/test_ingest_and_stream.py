@@ -10,6 +10,8 @@ from cohortforge.runtime import checkpointed, scratch_path
 from cohortforge.sources.events import scan_events
 from cohortforge.sources.sinks import as_text, read_sessions_csv, replace_by_day, write_sessions_csv
 from cohortforge.sources.tables import read_session_extracts
+from cohortforge.sources import snapshots
+from cohortforge.streaming import sessions as streaming
 from cohortforge.streaming.sessions import stream_event_sessions
 from compare import diff
 
@@ -113,6 +115,31 @@ def test_late_rows_update_emitted_groups(spark, events_path, expected):
     assert diff(_rows(final), expected) == ""
 
 
+@pytest.mark.parametrize("days_replaced", [False, True])
+def test_batch_repeated_after_a_failure_counts_once(spark, events_path, expected, monkeypatch, days_replaced):
+    root = scratch_path(spark, "test_stream_failure")
+    shards, table, checkpoint = f"{root}/events", f"{root}/raw", f"{root}/checkpoint"
+    scan_events(spark, events_path).repartition(4, "event_timestamp").write.parquet(shards)
+    write, calls = streaming.write_by_day, []
+
+    def failing(rows, path):
+        calls.append(path)
+        if len(calls) != 3 or days_replaced:
+            write(rows, path)
+        if len(calls) == 3:
+            raise OSError("lost while the third batch was put in place")
+
+    monkeypatch.setattr(streaming, "write_by_day", failing)
+    with pytest.raises(Exception, match="third batch"):
+        stream_event_sessions(spark, shards, table, checkpoint, max_files_per_trigger=1)
+    out = stream_event_sessions(spark, shards, table, checkpoint, max_files_per_trigger=1)
+    assert len(calls) == 5 and diff(_rows(out), expected) == ""
+    # The failed batch's folders stay for the second call, which leaves them and its own last ones.
+    assert len(snapshots.list_children(spark, f"{checkpoint}/merged")) == 4
+    with pytest.raises(ValueError, match="which events"):
+        stream_event_sessions(spark, shards, table, f"{root}/other")
+
+
 def test_csv_roundtrip_keeps_text(spark, events_path):
     raw = as_text(flatten_sessions(scan_events(spark, events_path)))
     target = scratch_path(spark, "test_csv")
