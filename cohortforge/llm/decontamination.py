@@ -7,18 +7,24 @@ are sought at once: a table says for the last `BLOCK` bytes before the search
 position how far the position may move without skipping a test string; where
 that is zero, the bucket of the same bytes lists the test strings that may
 start here, and a direct comparison confirms them.  Test strings are grouped
-by length, so a few short ones don't shorten the jumps of the others.
+by length, so a few short ones don't shorten the jumps of the others.  They are
+places in the items' text, and both tables are arrays of numbers.
 
 Items are read to the driver in blocks of at most `block_bytes` (one item at
 least), and each block is sought in all documents before the next one is
-read, so memory doesn't depend on the number of items.
+read, so memory doesn't depend on the number of items.  Between blocks only the
+hits are kept, by hash of the text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
+from zlib import crc32
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +36,9 @@ BLOCK_BYTES = 4_000_000
 #: Bytes that a shift table looks at, for test strings at least twice as long.
 BLOCK = 10
 
+#: Largest shift table; keys that share a place in it share the smaller shift.
+MOST_SHIFTS = 1 << 23
+
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
@@ -41,30 +50,33 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class PatternGroup:
-    """Shift table and buckets of test strings of similar length."""
+    """Shift table and buckets of test strings of similar length, which are `starts` and `ends` in `text`."""
 
-    def __init__(self, patterns: list[bytes]):
-        self.span = min(map(len, patterns))
+    def __init__(self, text: bytes, starts: np.ndarray, ends: np.ndarray, numbers: np.ndarray):
+        self.span = int((ends - starts).min())
         self.block = min(BLOCK, max(1, self.span // 2))
-        self.jump = self.span - self.block + 1
-        self.shifts: dict[bytes, int] = {}
-        self.buckets: dict[bytes, list[bytes]] = defaultdict(list)
-        for p in patterns:
-            for end in range(self.block, self.span + 1):
-                key = p[end - self.block : end]
-                self.shifts[key] = min(self.shifts.get(key, self.jump), self.span - end)
-            self.buckets[p[self.span - self.block : self.span]].append(p)
-
-    def find(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """(start, test string) of each occurrence, by start."""
-        at, end, block, jump, shift = self.span, len(text), self.block, self.jump, self.shifts.get
+        self.jump = min(255, self.span - self.block + 1)
+        keys = np.fromiter((crc32(text[i : i + self.block]) for i in range(len(text))), np.uint32, len(text))
+        self.mask = min(MOST_SHIFTS, 1 << (8 * min(len(text), len(starts) * self.jump)).bit_length()) - 1
+        shifts = np.full(self.mask + 1, self.jump, np.uint8)
+        for shift in range(self.jump - 1, -1, -1):  # the smallest shift of a key is written last
+            shifts[keys[starts + (self.span - shift - self.block)] & self.mask] = shift
+        self.shifts = shifts.tobytes()
+        suffixes = keys[starts + (self.span - self.block)]
+        order = np.argsort(suffixes, kind="stable")
+        self.suffixes, self.numbers = suffixes[order], numbers[order]
+
+    def find(self, text: bytes) -> Iterator[tuple[int, np.ndarray]]:
+        """(start, numbers of the test strings that may start there), by start."""
+        at, end, block, shifts, mask, suffixes = self.span, len(text), self.block, self.shifts, self.mask, memoryview(self.suffixes)
         while at <= end:
-            key = text[at - block : at]
-            step = shift(key, jump)
+            key = crc32(text[at - block : at])
+            step = shifts[key & mask]
             if not step:
-                for p in self.buckets[key]:
-                    if text.startswith(p, at - self.span):
-                        yield at - self.span, p
+                first = bisect_left(suffixes, key)
+                last = bisect_right(suffixes, key, first)
+                if first < last:
+                    yield at - self.span, self.numbers[first:last]
                 step = 1
             at += step
 
@@ -73,30 +85,50 @@ class BenchmarkPassages:
     """The windows of some items, ready to be sought in documents."""
 
     def __init__(self, items: list[tuple[str | None, bytes]], window_words: int):
-        self.items: dict[bytes, set[str]] = defaultdict(set)
-        for item, text in items:
-            words = words_of(text)
-            for i in range(max(1, len(words) - window_words + 1) if words else 0):
-                owners = self.items[b" %b " % b" ".join(words[i : i + window_words])]
-                if item is not None:
-                    owners.add(item)
-        by_size = defaultdict(list)
-        for p in self.items:
-            by_size[len(p).bit_length()].append(p)
-        self.groups = [PatternGroup(p) for p in by_size.values()]
+        self.names = [item for item, _ in items]
+        texts, starts, ends, owners, size = [], [], [], [], 0
+        for number, (_, text) in enumerate(items):
+            if words := words_of(text):
+                text = b" %b " % b" ".join(words)
+                spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32) + size
+                length = min(window_words, len(words))
+                starts.append(spaces[:-length])
+                ends.append(spaces[length:] + 1)
+                owners.append(np.full(len(starts[-1]), number))
+                texts.append(text)
+                size += len(text)
+        self.text, self.groups = b"".join(texts), []
+        if not texts:
+            return
+        starts, ends, owners = (np.concatenate(x).astype(np.uint32) for x in (starts, ends, owners))
+        # Equal windows are sought once, for all the items that hold them.
+        digests = b"".join(blake2b(self.text[a:b], digest_size=16).digest() for a, b in zip(starts, ends))
+        high, low = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        order = np.lexsort((low, high))
+        new = np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))
+        self.owners, self.owners_from = owners[order], np.append(np.flatnonzero(new), len(order)).astype(np.uint32)
+        self.starts, self.ends = starts[order][new], ends[order][new]
+        sizes = np.frexp(self.ends - self.starts)[1]
+        for size in np.unique(sizes):
+            own = np.flatnonzero(sizes == size).astype(np.uint32)
+            self.groups.append(PatternGroup(self.text, self.starts[own], self.ends[own], own))
 
     def search(self, words: list[bytes]) -> tuple[set[tuple[int, int]], set[str]]:
         """Word ranges (end exclusive) that a window covers, and the items whose windows occur."""
         text = b" %b " % b" ".join(words)
-        spans, found = set(), set()
+        spans, windows = set(), set()
         for group in self.groups:
             seen = word = 0
-            for start, pattern in group.find(text):
-                word += text.count(b" ", seen, start)
-                seen = start
-                spans.add((word, word + pattern.count(b" ") - 1))
-                found |= self.items[pattern]
-        return spans, found
+            for start, numbers in group.find(text):
+                for number in numbers.tolist():
+                    pattern = self.text[self.starts[number] : self.ends[number]]
+                    if text.startswith(pattern, start):
+                        word += text.count(b" ", seen, start)
+                        seen = start
+                        spans.add((word, word + pattern.count(b" ") - 1))
+                        windows.add(number)
+        owners = {o for w in windows for o in self.owners[self.owners_from[w] : self.owners_from[w + 1]].tolist()}
+        return spans, {self.names[o] for o in owners} - {None}
 
 
 def merged(spans) -> list[tuple[int, int]]:
@@ -124,6 +156,32 @@ def _item_blocks(benchmark: DataFrame, item_col: str, text_col: str, block_bytes
     yield block
 
 
+def _searched(
+    documents: DataFrame, text_col: str, block: list, window_words: int, name: str, keep: list[str], earlier: str | None = None
+) -> DataFrame:
+    """The hits of a block of items, with those that the column `earlier` holds."""
+    passages = documents.sparkSession.sparkContext.broadcast(BenchmarkPassages(block, window_words))
+
+    def start():
+        def search(texts, before=None):
+            counts, spans, items = [], [], []
+            past = [None] * len(texts) if before is None else before.to_pylist()
+            for text, old in zip(utf8(texts), past):
+                words = words_of(text)
+                hits, found = passages.value.search(words)
+                if old:
+                    hits |= {(s["first"], s["last"]) for s in old["hit_spans"]}
+                    found |= set(old["items"])
+                counts.append(len(words))
+                spans.append([{"first": a, "last": b} for a, b in merged(hits)])
+                items.append(sorted(found))
+            return [counts, spans, items]
+
+        return search
+
+    return with_results(documents, [text_col] + [earlier] * bool(earlier), start, _FIELDS, name, keep)
+
+
 def find_benchmark_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -145,36 +203,18 @@ def find_benchmark_passages(
     """
     keep = list(documents.columns if keep is None else keep)
     blocks = _item_blocks(benchmark, item_col, item_text_col, block_bytes)
-    block, earlier = next(blocks), None
-    while block is not None:
-        following = next(blocks, None)
-        passages = documents.sparkSession.sparkContext.broadcast(BenchmarkPassages(block, window_words))
-
-        def start(passages=passages, earlier=earlier):
-            def search(texts, before=None):
-                counts, spans, items = [], [], []
-                past = before.to_pylist() if earlier else [None] * len(texts)
-                for text, old in zip(utf8(texts), past):
-                    words = words_of(text)
-                    hits, found = passages.value.search(words)
-                    if old:
-                        hits |= {(s["first"], s["last"]) for s in old["hit_spans"]}
-                        found |= set(old["items"])
-                    counts.append(len(words))
-                    spans.append([{"first": a, "last": b} for a, b in merged(hits)])
-                    items.append(sorted(found))
-                return [counts, spans, items]
-
-            return search
-
-        last = following is None
-        target = name if last else free_name(documents, f"{name}_so_far")
-        if earlier == target:
-            target += "_"
-        kept = keep if last else [c for c in documents.columns if c != earlier]
-        documents = with_results(documents, [text_col] + [earlier] * bool(earlier), start, _FIELDS, target, kept)
-        if not last:
-            documents = checkpointed(documents, "benchmark_search")
-            earlier = target
+    block, earlier = next(blocks), []
+    while (following := next(blocks, None)) is not None:
+        texts = documents.select(F.col(text_col).alias("text")).where("text is not null")
+        found = _searched(texts, "text", block, window_words, "found", ["text"]).where("size(found.hit_spans) > 0")
+        hits = found.select(F.sha2("text", 256).alias("hash"), "found.hit_spans", "found.items").dropDuplicates(["hash"])
+        earlier.append(checkpointed(hits, "benchmark_hits"))
         block = following
-    return documents
+    if not earlier:
+        return _searched(documents, text_col, block, window_words, name, keep)
+    hits = reduce(DataFrame.unionByName, earlier).groupBy("hash").agg(
+        F.struct(*[F.flatten(F.collect_list(c)).alias(c) for c in ("hit_spans", "items")]).alias("hits")
+    )
+    before, hashed = free_name(documents, "earlier_hits"), F.sha2(documents[text_col], 256)
+    joined = documents.join(hits, hashed == hits["hash"], "left").select(*[documents[c] for c in documents.columns], hits["hits"].alias(before))
+    return _searched(joined, text_col, block, window_words, name, keep, before)
