@@ -21,6 +21,7 @@ from bisect import bisect_left, insort
 from collections.abc import Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,9 +89,14 @@ def _word_ids(tokenizer_json: str) -> WordIds:
 
 
 def tokenised_pieces(
-    documents: DataFrame, tokenizer_file: str, text_col: str = "text", keep: Sequence[str] = ("doc_id",), sequence_tokens: int = SEQUENCE_TOKENS
+    documents: DataFrame,
+    tokenizer_file: str,
+    text_col: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    with_ids: bool = False,
 ) -> DataFrame:
-    """One row per piece: the `keep` columns, piece, start, length and ids_crc32."""
+    """One row per piece: the `keep` columns, piece, start, length and ids_crc32, and on request the token ids themselves."""
     with open(tokenizer_file) as f:
         tokenizer = documents.sparkSession.sparkContext.broadcast(f.read())
     end, width = SEPARATOR.to_bytes(4, "little"), 4 * sequence_tokens
@@ -99,17 +105,24 @@ def tokenised_pieces(
         ids_of = _word_ids(tokenizer.value).__getitem__
 
         def cut(texts):
-            out = []
+            parts, upto = [], [0]
             for text in strings(texts):
                 ids = b"".join(map(ids_of, text.replace("\n", " ").split(" "))) + end
-                parts = [ids[i : i + width] for i in range(0, len(ids), width)]
-                out.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in parts])
-            return [out]
+                parts += [ids[i : i + width] for i in range(0, len(ids), width)]
+                upto.append(len(parts))
+            lengths = np.array([len(p) // 4 for p in parts], np.int64)
+            fields = {"length": pa.array(lengths), "ids_crc32": pa.array(map(zlib.crc32, parts), pa.int64())}
+            if with_ids:
+                ids = np.frombuffer(b"".join(parts), "<i4")
+                fields["ids"] = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), ids)
+            pieces = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+            return [pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pieces)]
 
         return cut
 
     name = free_name(documents, "cut")
-    rows = with_results(documents, [text_col], start, "pieces array<struct<length:bigint,ids_crc32:bigint>>", name, list(keep), TEXTS_AT_ONCE)
+    fields = f"pieces array<struct<length:bigint,ids_crc32:bigint{',ids:array<int>' if with_ids else ''}>>"
+    rows = with_results(documents, [text_col], start, fields, name, list(keep), TEXTS_AT_ONCE)
     pieces = rows.select(*[rows[c] for c in keep], F.posexplode(rows[name].pieces).alias("piece", "_part"))
     return pieces.select(*keep, "piece", (F.col("piece").cast("bigint") * sequence_tokens).alias("start"), "_part.*")
 

@@ -30,7 +30,8 @@ def test_pieces_restore_documents(spark):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", " ", "It's  GROßE 12,5 e\u0301 İ\tx\u00a0y <|endoftext|>", prose(1, 3000), *[prose(i, i % 40) for i in range(300)], *["same text"] * 50]
-    pieces = tokenised_pieces(documents(spark, texts), file)
+    pieces = tokenised_pieces(documents(spark, texts), file, with_ids=True)
+    assert tokenised_pieces(documents(spark, texts), file).exceptAll(pieces.drop("ids")).count() == 0
     rows = best_fit(pieces, ["doc_id", "piece", "ids_crc32"]).collect()
     tokenizer, by_doc, by_sequence = Tokenizer.from_file(file), defaultdict(list), defaultdict(list)
     for r in rows:
@@ -41,7 +42,7 @@ def test_pieces_restore_documents(spark):
         at = 0
         for n, r in enumerate(sorted(by_doc[doc], key=lambda r: r.piece)):
             part = ids[at : at + 2048]
-            assert (r.piece, r.start, r.length) == (n, at, len(part))
+            assert (r.piece, r.start, r.length) == (n, at, len(part)) and r.ids == part
             assert r.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in part))
             at += len(part)
         assert at == len(ids)
