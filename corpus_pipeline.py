@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cohortforge.llm import decontamination, language, packing, secrets, simhash
 from cohortforge.llm.queries import read_table, tokenizer_file
 from cohortforge.llm.texts import free_name
-from cohortforge.runtime import checkpointed
+from cohortforge.runtime import scratch_path
+from cohortforge.sources import snapshots
 
 REDACTED = "[secret]"
 
@@ -55,8 +56,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token pieces and their places in training sequences."""
-    pieces = packing.tokenised_pieces(docs, tokenizer_file())
+    """Every document's token pieces, with their ids and places in training sequences."""
+    pieces = packing.tokenised_pieces(docs, tokenizer_file(), with_ids=True)
     return packing.best_fit(pieces, ["doc_id", "piece", "ids_crc32"])
 
 
@@ -70,8 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages, in order, to the table `documents`."""
-    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    """Apply the stages, in order, to the table `documents`.
+
+    Returns the training sequences' pieces: token `ids` by `sequence_id` and `offset`.
+    A stage's table is deleted once the next one is written.
+    """
+    docs, earlier = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir), name)
+        kept, path = stage(spark, docs, sf_dir), scratch_path(spark, name)
+        kept.write.parquet(path)
+        if earlier:
+            snapshots.delete(spark, earlier)
+        docs, earlier = spark.read.schema(kept.schema).parquet(path), path
     return docs
