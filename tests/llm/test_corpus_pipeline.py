@@ -37,4 +37,5 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert set(left) == {*range(40), 43}
     assert left[43].text == prose(98, 200) + " [secret]" and left[43].n_chars == len(left[43].text)
     packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.where("size(ids) = length").count() == packed.count()
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(left)
