@@ -61,21 +61,24 @@ def stretch_ids(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     parts = parts.withColumn("stretch", F.count_if("new").over(by_user))
     stretch = Window.partitionBy(user, "stretch")
     ordered = stretch.orderBy("chunk", "part")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     carried = parts.select(
         user, "chunk", "part", F.min("start").over(stretch).alias("began"),
         F.last("last_id", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("id_before"),
-        F.first("first_id", ignorenulls=True).over(ordered.rowsBetween(1, Window.unboundedFollowing)).alias("id_after"),
+        F.first("first_id", ignorenulls=True).over(ordered.rowsBetween(*whole)).alias("stretch_id"),
     )
 
+    # Without an id before it, a moment's next id is the first of all.  To look for it from each moment on
+    # would read the rest of the part again for every row.
     part = Window.partitionBy(user, "chunk", "part")
     moment = part.orderBy(_TIME)
     local = rows.select(
         user, _TIME, "chunk", "part", "open", F.min(_TIME).over(part).alias("start"),
         F.last("id", ignorenulls=True).over(moment.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
-        F.first("id", ignorenulls=True).over(moment.rowsBetween(0, Window.unboundedFollowing)).alias("after"),
+        F.first("id", ignorenulls=True).over(moment.rowsBetween(*whole)).alias("part_id"),
     ).where("open")
     second = F.floor(F.coalesce("began", "start") / 1_000_000)
-    found = F.coalesce("before", "id_before", "after", "id_after", second).cast("bigint")
+    found = F.coalesce("before", "id_before", "part_id", "stretch_id", second).cast("bigint")
     return local.join(F.broadcast(carried), [user, "chunk", "part"], "left").select(user, _TIME, found.alias("found_id"))
 
 

@@ -1,6 +1,7 @@
 """Recovered sessions equal a plain scan of each user's events in time order."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -50,6 +51,14 @@ def test_ids_equal_a_scan_in_time_order(spark):
     assert {(x.user_pseudo_id, x.event_timestamp): x.found_id for x in got} == _found(events)
 
 
+def test_no_moment_reads_the_rest_of_its_stretch(spark):
+    """Spark goes through such a window again for each row, and a busy user's stretch may hold most of a chunk."""
+    table = spark.createDataFrame([("u", None, at) for at in range(9)], "user_pseudo_id string, session_id bigint, event_timestamp bigint")
+    plan = stretch_ids(table)._jdf.queryExecution().optimizedPlan().toString()
+    starts = re.findall(r"RowFrame, ([^,]+), unboundedfollowing", plan)
+    assert starts and {s.rstrip("$()") for s in starts} == {"unboundedpreceding"}
+
+
 def test_no_event_is_lost(spark, odd_dir):
     events = scan_events(spark, f"{odd_dir}/ga_events.parquet")
     flat = extract_event_param(events).select("user_pseudo_id", "session_id", "event_timestamp").collect()
