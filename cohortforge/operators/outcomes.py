@@ -21,6 +21,9 @@ from cohortforge.runtime import checkpointed
 #: Smaller chances are reported as zero.
 LEAST_CHANCE = 1e-9
 SEGMENTS = ("device_type", "country", "traffic_source", "traffic_medium")
+_SEGMENT_KEYS = ("experiment_id", "segment_col", "segment_value")
+#: Rows of users and their kinds of session that one task splits by segment and sums up.
+ROWS_IN_TASK = 100_000
 WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 _SIDES = (("control", CONTROL), ("treatment", TREATMENT))
 
@@ -170,6 +173,20 @@ def funnel_by_arm(sessions: DataFrame, reached: DataFrame, steps: tuple[str, ...
 # Within segments
 
 
+def user_segments(windowed: DataFrame, arms: DataFrame) -> DataFrame:
+    """What each exposed user did in sessions with each value of each segment column."""
+    per_kind = windowed.groupBy(*USER_KEYS, *SEGMENTS).agg(
+        F.max("converted").cast("double").alias("converted"), *[F.sum(c).cast("double").alias(c) for c in ("revenue", "pageviews")]
+    )
+    pairs = F.array(*[F.struct(F.lit(c).alias("segment_col"), F.col(c).alias("segment_value")) for c in SEGMENTS])
+    kinds = checkpointed(per_kind.join(arms.select(*USER_KEYS, "variant"), list(USER_KEYS)), "user_segments")
+    # A task holds a sum for each user and segment, much more than it reads, so tasks grow in number and not in size.
+    dealt = kinds.repartition(kinds.count() // ROWS_IN_TASK + 1, *USER_KEYS)
+    return dealt.select("*", F.inline(pairs)).groupBy(*_SEGMENT_KEYS, "user_pseudo_id", "variant").agg(
+        F.max("converted").alias("converted"), F.sum("revenue").alias("revenue"), F.sum("pageviews").alias("pageviews")
+    )
+
+
 def segment_effects(windowed: DataFrame, arms: DataFrame, least_users: int = 30, level: float = 0.05) -> DataFrame:
     """Lifts per user within each value of the segment columns, and which of them are real.
 
@@ -177,14 +194,7 @@ def segment_effects(windowed: DataFrame, arms: DataFrame, least_users: int = 30,
     p-values (Benjamini and Hochberg's step-up) keep the expected share of false
     findings among those called real at `level` in each experiment.
     """
-    per_kind = windowed.groupBy(*USER_KEYS, *SEGMENTS).agg(
-        F.max("converted").cast("double").alias("converted"), *[F.sum(c).cast("double").alias(c) for c in ("revenue", "pageviews")]
-    )
-    pairs = F.array(*[F.struct(F.lit(c).alias("segment_col"), F.col(c).alias("segment_value")) for c in SEGMENTS])
-    keys = ["experiment_id", "segment_col", "segment_value"]
-    users = per_kind.join(arms.select(*USER_KEYS, "variant"), list(USER_KEYS)).select("*", F.inline(pairs)).groupBy(*keys, "user_pseudo_id", "variant").agg(
-        F.max("converted").alias("converted"), F.sum("revenue").alias("revenue"), F.sum("pageviews").alias("pageviews")
-    )
+    keys, users = list(_SEGMENT_KEYS), user_segments(windowed, arms)
     metrics = ("converted", "revenue", "pageviews")
     aggregates = []
     for side, arm in _SIDES:

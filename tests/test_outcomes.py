@@ -181,6 +181,13 @@ def test_segments_and_their_adjusted_chances(tables, rows, arms):
         assert (r.adjusted_p_value, r.real) == (adjusted and pytest.approx(adjusted), adjusted is not None and adjusted <= 0.05)
 
 
+def test_tasks_that_split_users_by_segment_grow_in_number(tables, monkeypatch):
+    monkeypatch.setattr(out, "ROWS_IN_TASK", 10)
+    windowed, arms = tables
+    rows = windowed.join(arms, ["experiment_id", "user_pseudo_id"]).select("experiment_id", "user_pseudo_id", *out.SEGMENTS).distinct().count()
+    assert rows > 50 and out.user_segments(windowed, arms).rdd.getNumPartitions() == rows // 10 + 1
+
+
 def test_interactions_of_two_experiments(tables, rows, arms):
     got = {r.metric_name: r for r in out.experiment_interactions(*tables).collect()}
     shared = [dict(zip(FIELDS, r)) for r in rows if r[0] == "b"]  # b's window lies within a's
