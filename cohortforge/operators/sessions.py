@@ -106,8 +106,8 @@ def require_field(events: DataFrame, field: str) -> None:
 
 
 def _first_value(name: str) -> Column:
-    """The value of the earliest event; on ties the smallest, nulls last."""
-    time, value = F.col("event_timestamp"), F.col(name)
+    """The value whose events began earliest; on ties the smallest, nulls last."""
+    time, value = F.col("session_start"), F.col(name)
     first = F.struct(time.isNull().alias("a"), time.alias("b"), value.isNull().alias("c"), value.alias("value"))
     return F.min(first)["value"].alias(name)
 
@@ -142,7 +142,9 @@ def flatten_sessions(
     rows each count.  The aggregate is split into partial and final steps,
     so even the busiest visitor's rows are combined map-side before the
     shuffle on the seven keys.  `carried` names further columns and the event
-    fields whose value on the session's first event they hold.
+    fields whose value on the session's first event they hold.  Events are added
+    up for each of their values first: to compare values event by event, Spark
+    would sort all events in memory.
     """
     carried = carried or {}
     for field in carried.values():
@@ -152,7 +154,7 @@ def flatten_sessions(
         event_param_int(F.col("event_params"), session_key).alias("session_id"),
         *[F.col(field).alias(name) for name, field in carried.items()],
     )
-    return flat.groupBy(*GROUP_KEYS).agg(
-        *session_measures(),
-        *[_first_value(name) for name in carried],
-    ).select(*RAW_SESSION_SCHEMA.fieldNames(), *carried)
+    sessions = flat.groupBy(*GROUP_KEYS, *carried).agg(*session_measures())
+    if carried:
+        sessions = sessions.groupBy(*GROUP_KEYS).agg(*merged_measures(), *[_first_value(name) for name in carried])
+    return sessions.select(*RAW_SESSION_SCHEMA.fieldNames(), *carried)

@@ -1,8 +1,11 @@
 """Plan shape: pruning reaches the scan, aggregates combine map-side, no Python in tasks."""
 
+import re
+
 import pytest
 
 from cohortforge import queries
+from cohortforge.operators.sessions import flatten_sessions
 
 
 def _plan(df) -> str:
@@ -24,6 +27,11 @@ def test_flatten_prunes_nested_fields_and_aggregates_partially(spark, sf001):
     assert "operating_system" not in read and "continent" not in read and "transaction_id" not in read
 
 
+def test_events_are_not_sorted_to_carry_a_field(spark, sf001):
+    plan = _plan(flatten_sessions(queries.scan_events(spark, sf001), carried={"system": "device.operating_system"}))
+    assert re.findall(r"(\w+Aggregate)\(", plan)[-1] == "HashAggregate"
+
+
 @pytest.mark.parametrize(
     "name", ["experiment_scorecard", "assign_stratified", "first_device_per_user", "session_overview"]
 )
